@@ -62,15 +62,20 @@ def new_run_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def latest_run(spark: SparkSession, base: str, name: str) -> str | None:
-    """Newest completely written run of ``name``, or None."""
+def latest_run(spark: SparkSession, base: str, name: str, last_part: str | None = None) -> str | None:
+    """Newest completely written run of ``name``, or None.
+
+    A run made of several parts is complete when ``last_part`` (the part
+    written last) carries the success marker.
+    """
     root = f"{base.rstrip('/')}/{name}"
     runs = sorted(
         (n for n, _, is_dir in list_children(spark, root) if is_dir and n.startswith("run-")),
         reverse=True,
     )
     for run in runs:
-        if is_complete(spark, f"{root}/{run}"):
+        target = f"{root}/{run}" if last_part is None else f"{root}/{run}/{last_part}"
+        if is_complete(spark, target):
             return f"{root}/{run}"
     return None
 
