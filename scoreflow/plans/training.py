@@ -58,11 +58,12 @@ def _check_inputs(flat: DataFrame) -> list[str]:
     return numeric
 
 
-def materialize(df: DataFrame, base: str, name: str, rows: int) -> DataFrame:
-    """Write ``df`` to a new run (cutting its lineage) and read it back, cached."""
+def materialize(df: DataFrame, run: str, name: str, rows: int) -> DataFrame:
+    """Write ``df`` as part ``name`` of a run (cutting its lineage) and read it back, cached."""
     spark = df.sparkSession
     parts = L.training_partitions(rows, spark.sparkContext.defaultParallelism)
-    path = store.write_parquet(df.repartition(parts, KEY), base, name)
+    path = f"{run}/{name}"
+    df.repartition(parts, KEY).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).persist()
 
 
