@@ -152,7 +152,7 @@ def cross_validate(
         )
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        scored = list(pool.map(inheritable_thread_target(run), range(k)))
+        scored = list(pool.map(inheritable_thread_target(data.sparkSession)(run), range(k)))
     union = scored[0]
     for s in scored[1:]:
         union = union.unionByName(s)

@@ -97,13 +97,24 @@ def unknown_keys(records: DataFrame, features: DataFrame) -> DataFrame:
 def input_frame(records: DataFrame, features: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
     """Record key, kept columns, one double column per model input, and ``error``.
 
-    ``error`` names the first input, in model order, whose value is invalid.
+    Each payload value is parsed once (``transform_values``); inputs are then
+    plain map lookups. ``error`` names the first input, in model order,
+    whose value is invalid.
     """
-    exprs = [f"`{c}`" for c in (*RECORD_KEY, *keep)]
-    for f in features:
-        exprs.append(f"{value_sql(f'fields[{_literal(f)}]')} AS `{f}`")
-    firsts = ", ".join(
-        f"CASE WHEN {invalid_sql(f'fields[{_literal(f)}]')} THEN {_literal(f)} END" for f in features
+    parsed = records.withColumn(
+        "_parsed",
+        F.expr(
+            "transform_values(fields, (k, v) -> named_struct("
+            f"'value', {value_sql('v')}, 'invalid', {invalid_sql('v')}))"
+        ),
     )
-    exprs.append(f"coalesce({firsts}, CAST(NULL AS STRING)) AS error" if features else "CAST(NULL AS STRING) AS error")
-    return records.selectExpr(*exprs)
+    exprs = [f"`{c}`" for c in (*RECORD_KEY, *keep)]
+    exprs += [f"_parsed[{_literal(f)}].value AS `{f}`" for f in features]
+    if features:
+        names = ", ".join(_literal(f) for f in features)
+        exprs.append(
+            f"try_element_at(filter(array({names}), f -> coalesce(_parsed[f].invalid, false)), 1) AS error"
+        )
+    else:
+        exprs.append("CAST(NULL AS STRING) AS error")
+    return parsed.selectExpr(*exprs)

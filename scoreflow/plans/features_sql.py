@@ -9,6 +9,7 @@ as the typed reads do.
 from __future__ import annotations
 
 from scoreflow.operators import rollup as R
+from scoreflow.sources.tables import SCHEMAS
 
 
 def _clean(col: str) -> str:
@@ -36,7 +37,7 @@ _DERIVED_SQL = {
 }
 
 
-def _rollup_sql(spec: R.BlockSpec, source: str) -> str:
+def _rollup_sql(spec: R.BlockSpec, source: str, nested: bool | None = None) -> str:
     rows = ", ".join(
         [spec.key]
         + [f"{_clean(m)} AS {m}" for m in spec.measures]
@@ -45,7 +46,7 @@ def _rollup_sql(spec: R.BlockSpec, source: str) -> str:
     stats = []
     for m in spec.measure_names:
         base = f"{spec.prefix}_{m.lower()}"
-        if spec.nested:
+        if spec.nested if nested is None else nested:
             stats.append(
                 f"struct_pack(mean := avg({m}), max := max({m}), min := min({m})) AS {base}"
             )
@@ -136,3 +137,49 @@ LEFT JOIN (
     GROUP BY SK_ID_CURR
 ) AS r ON a.SK_ID_CURR = r.SK_ID_CURR
 """
+
+
+def _feature_table_sql(applications: str) -> str:
+    blocks = [
+        (R.BUREAU, _rollup_sql(R.BUREAU, "bureau")),
+        (R.BUREAU_BALANCE, BUREAU_BALANCE_FEATURES_SQL),
+        (R.PREVIOUS, _rollup_sql(R.PREVIOUS, "previous_application", nested=False)),
+        (R.POS_CASH, POS_CASH_FEATURES_SQL),
+        (R.INSTALLMENTS, INSTALLMENTS_FEATURES_SQL),
+        (R.CREDIT_CARD, _rollup_sql(R.CREDIT_CARD, "credit_card_balance", nested=False)),
+    ]
+    cols = []
+    for spec, _ in blocks:
+        cols += [
+            f"b_{spec.prefix}.{n}" if n == spec.count_name else f"CAST(b_{spec.prefix}.{n} AS DOUBLE) AS {n}"
+            for n in spec.value_names
+        ]
+    joins = "\n".join(
+        f"LEFT JOIN ({sql}) AS b_{spec.prefix} ON a.SK_ID_CURR = b_{spec.prefix}.SK_ID_CURR" for spec, sql in blocks
+    )
+    app = ", ".join(
+        f"CASE WHEN isnan(a.{c}) THEN NULL ELSE a.{c} END AS {c}" if t == "double" else f"a.{c}"
+        for c, t in SCHEMAS[applications].columns
+    )
+    return f"SELECT {app}, {', '.join(cols)}\nFROM {applications} AS a\n{joins}"
+
+
+# The training feature table with the 231 history values as columns.
+TRAINING_FEATURE_TABLE_SQL = _feature_table_sql("application_train")
+
+
+def _training_medians_sql() -> str:
+    numeric = [
+        c for c, t in SCHEMAS["application_train"].columns
+        if t in ("bigint", "int", "double") and c not in ("SK_ID_CURR", "TARGET")
+    ] + R.feature_names()
+    branches = "\nUNION ALL ".join(
+        f"SELECT '{c}' AS feature, {i + 1} AS position, count(x) AS non_missing, "
+        f"quantile_cont(x, 0.5) AS median, count(x) > 0 AS in_vector "
+        f"FROM (SELECT CAST({c} AS DOUBLE) AS x FROM flat) AS v"
+        for i, c in enumerate(numeric)
+    )
+    return f"WITH flat AS ({TRAINING_FEATURE_TABLE_SQL})\n{branches}"
+
+
+TRAINING_MEDIANS_SQL = _training_medians_sql()

@@ -10,10 +10,13 @@ completely written, and a stored run is reused unless a rebuild is forced.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.util import inheritable_thread_target
 
 from scoreflow.operators import learners as L
 from scoreflow.operators import sampling as S
@@ -103,11 +106,14 @@ def train_baseline_run(
     cv_cap = None if cv_rows is None else min(cv_rows, train_n)
     cv_sample = S.stratified_sample(train, cv_cap, seed, KEY, LABEL, salt="cv")
     cv_data = materialize(S.assign_folds(cv_sample, folds, seed, KEY, LABEL), run, "cv_rows", cv_cap or train_n)
-    results = L.cross_validate(cv_data, numeric, preset, LABEL, KEY, folds, parallelism)
+    # The final fit does not depend on the folds, so it runs next to them.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        final = pool.submit(inheritable_thread_target(spark)(L.fit_model), train, numeric, preset, LABEL)
+        results = L.cross_validate(cv_data, numeric, preset, LABEL, KEY, folds, parallelism)
+        model = final.result()
     scores = [r.auc for r in results]
     mean, std = L.mean_std(scores)
 
-    model = L.fit_model(train, numeric, preset, LABEL)
     model.write().save(f"{run}/model")
     spark.createDataFrame(
         [(r.fold, r.heldout_rows, r.heldout_positives, r.fit_rows, r.auc) for r in results], FOLDS_SCHEMA
@@ -199,15 +205,19 @@ def compare_models_run(
     numeric = _check_inputs(flat)
     run = store.new_run_path(base, COMPARISON_RUNS)
     data, rows_used = _sample_with_folds(spark, flat, rows, folds, seed, "sample", run, "rows")
-    results = []
-    for preset in presets:
+    def evaluate(preset: L.Preset) -> list:
         try:
             per_fold = L.cross_validate(data, numeric, preset, LABEL, KEY, folds, parallelism)
             scores = [r.auc for r in per_fold]
             mean, std = L.mean_std(scores)
-            results.append([preset.name, "ok", None, rows_used, folds, scores, mean, std])
+            return [preset.name, "ok", None, rows_used, folds, scores, mean, std]
         except Exception as err:  # a preset that cannot run is reported, not fatal
-            results.append([preset.name, "skipped", f"{type(err).__name__}: {err}"[:500], rows_used, folds, None, None, None])
+            reason = f"{type(err).__name__}: {err}"[:500]
+            return [preset.name, "skipped", reason, rows_used, folds, None, None, None]
+
+    # All presets' fold fits share the cluster at once.
+    with ThreadPoolExecutor(max_workers=max(1, len(presets))) as pool:
+        results = list(pool.map(inheritable_thread_target(spark)(evaluate), presets))
     ok = sorted(
         (r for r in results if r[1] == "ok" and r[6] is not None), key=lambda r: (-r[6], r[0])
     )

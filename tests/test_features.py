@@ -113,3 +113,15 @@ def test_feature_tables_shape(spark, sf001):
     merged = P.merge_feature_blocks(spark, sf001)
     assert merged.count() == merged.select("SK_ID_CURR").distinct().count()
     assert merged.where("size(filter(map_values(features), v -> v IS NOT NULL)) = 0").count() == 0
+
+
+def test_full_width_feature_table_matches_sql(spark, sf01):
+    flat = P.training_feature_table(spark, sf01)
+    assert len(flat.columns) == 41 + 231
+    assert_same(flat, sf01, S.TRAINING_FEATURE_TABLE_SQL)
+
+
+def test_training_medians_match_sql(spark, sf01):
+    from scoreflow.plans.samples import training_medians
+
+    assert_same(training_medians(spark, sf01), sf01, S.TRAINING_MEDIANS_SQL)
