@@ -55,6 +55,8 @@ JOBS = {
     "cross_validate_folds": training.cross_validate_folds,
     "model_input_schema": training.model_input_schema,
     "compare_models": training.compare_models,
+    "calibration_by_decile": training.calibration_by_decile,
+    "feature_drift_train_vs_test": quality.feature_drift_train_vs_test,
     "score_test_applications": scoring.score_test_applications,
     "request_feature_values": scoring.request_feature_values,
     "request_unknown_keys": scoring.request_unknown_keys,

@@ -52,7 +52,7 @@ class Preset:
             subsamplingRate=self.subsampling_rate,
             featureSubsetStrategy=self.feature_subset,
             seed=self.seed,
-            cacheNodeIds=True,
+            cacheNodeIds=False,
             checkpointInterval=10,
         )
 
@@ -118,6 +118,12 @@ class FoldResult:
     auc: float | None
 
 
+@dataclass
+class CrossValidation:
+    folds: list[FoldResult]
+    predictions: DataFrame  # fold, key, label, probability_1 of every held-out row
+
+
 def cross_validate(
     data: DataFrame,
     numeric: list[str],
@@ -129,7 +135,7 @@ def cross_validate(
     pre_stages: list | None = None,
     passthrough: list[str] | None = None,
     min_bins: int = 0,
-) -> list[FoldResult]:
+) -> CrossValidation:
     """Refit medians and model on k-1 folds, score the held-out fold, exact AUC per fold.
 
     ``data`` carries a ``fold`` column in 0..k-1.
@@ -157,7 +163,7 @@ def cross_validate(
     for s in scored[1:]:
         union = union.unionByName(s)
     aucs = {r.fold: r.auc for r in exact_auc(union, ["fold"], "probability_1", label).collect()}
-    return [
+    folds = [
         FoldResult(
             fold=f,
             heldout_rows=sizes.get(f, (0, 0))[0],
@@ -167,6 +173,7 @@ def cross_validate(
         )
         for f in range(k)
     ]
+    return CrossValidation(folds, union)
 
 
 def mean_std(values: list[float]) -> tuple[float | None, float | None]:

@@ -10,7 +10,6 @@ forced; see ``scoreflow.sources.store`` for the complete-write rule.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scoreflow.operators import rollup as R
 from scoreflow.session import dataset_dir

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreflow.operators import profiling as Q
@@ -14,7 +14,6 @@ from scoreflow.session import dataset_dir
 from scoreflow.sources import store
 from scoreflow.sources.tables import (
     RAW_TABLES,
-    SCHEMAS,
     read_stored,
     read_table,
     table_path,
@@ -340,5 +339,52 @@ def feature_block_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
-def schema_of(name: str) -> list[str]:
-    return SCHEMAS[name].names
+
+def feature_drift_train_vs_test(spark: SparkSession, raw_dir: str, bins: int = 10) -> DataFrame:
+    """Population stability index of every numeric feature, training against test.
+
+    Bins are approximate ``bins``-quantiles of the training values (one row
+    of bounds per feature), plus one bin for missing values. Shares are
+    smoothed by 1e-6 so that an empty bin stays finite.
+    """
+    from scoreflow.plans.features import stored_feature_tables
+    from scoreflow.plans.samples import model_features
+
+    train, test = stored_feature_tables(spark, raw_dir)
+    cols = model_features(train)
+
+    def long(df: DataFrame, side: str) -> DataFrame:
+        clean = df.selectExpr(*[f"nanvl(CAST(`{c}` AS DOUBLE), CAST(NULL AS DOUBLE)) AS `{c}`" for c in cols])
+        return clean.unpivot([], cols, "column", "value").withColumn("side", F.lit(side))
+
+    both = long(train, "train").unionByName(long(test, "test"))
+    probs = F.array(*[F.lit(i / bins) for i in range(1, bins)])
+    bounds = (
+        both.where((F.col("side") == "train") & F.col("value").isNotNull())
+        .groupBy("column")
+        .agg(F.percentile_approx("value", probs, 10000).alias("bounds"))
+    )
+    # One row of (bins - 1) bounds per feature.
+    binned = both.join(F.broadcast(bounds), "column", "left").withColumn(
+        "bin",
+        F.when(F.col("value").isNull(), F.lit(-1)).otherwise(
+            F.size(F.filter("bounds", lambda b: b < F.col("value")))
+        ),
+    )
+    counts = binned.groupBy("column", "bin").agg(
+        F.count_if(F.col("side") == "train").alias("n_train"),
+        F.count_if(F.col("side") == "test").alias("n_test"),
+    )
+    w = Window.partitionBy("column")  # a feature's bins: at most bins + 1 rows
+    shares = counts.select(
+        "column",
+        (F.col("n_train") / F.sum("n_train").over(w) + 1e-6).alias("p"),
+        (F.col("n_test") / F.sum("n_test").over(w) + 1e-6).alias("q"),
+        F.sum("n_train").over(w).alias("train_rows"),
+        F.sum("n_test").over(w).alias("test_rows"),
+    )
+    return shares.groupBy("column").agg(
+        F.first("train_rows").cast("bigint").alias("train_rows"),
+        F.first("test_rows").cast("bigint").alias("test_rows"),
+        F.sum((F.col("q") - F.col("p")) * F.log(F.col("q") / F.col("p"))).alias("psi"),
+    )

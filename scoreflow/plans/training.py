@@ -109,8 +109,10 @@ def train_baseline_run(
     # The final fit does not depend on the folds, so it runs next to them.
     with ThreadPoolExecutor(max_workers=1) as pool:
         final = pool.submit(inheritable_thread_target(spark)(L.fit_model), train, numeric, preset, LABEL)
-        results = L.cross_validate(cv_data, numeric, preset, LABEL, KEY, folds, parallelism)
+        cv = L.cross_validate(cv_data, numeric, preset, LABEL, KEY, folds, parallelism)
         model = final.result()
+    results = cv.folds
+    cv.predictions.write.parquet(f"{run}/heldout")
     scores = [r.auc for r in results]
     mean, std = L.mean_std(scores)
 
@@ -207,7 +209,7 @@ def compare_models_run(
     data, rows_used = _sample_with_folds(spark, flat, rows, folds, seed, "sample", run, "rows")
     def evaluate(preset: L.Preset) -> list:
         try:
-            per_fold = L.cross_validate(data, numeric, preset, LABEL, KEY, folds, parallelism)
+            per_fold = L.cross_validate(data, numeric, preset, LABEL, KEY, folds, parallelism).folds
             scores = [r.auc for r in per_fold]
             mean, std = L.mean_std(scores)
             return [preset.name, "ok", None, rows_used, folds, scores, mean, std]
@@ -278,3 +280,35 @@ def stored_comparison(spark: SparkSession, raw_dir: str) -> DataFrame | None:
     base = dataset_dir(spark, raw_dir)
     run = store.latest_run(spark, base, COMPARISON_RUNS, last_part="report")
     return None if run is None else spark.read.option("header", "true").csv(f"{run}/table")
+
+
+def heldout_predictions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Held-out class-1 probabilities of the baseline cross-validation, one row per CV row."""
+    run = train_baseline_run(spark, raw_dir)
+    if not store.is_complete(spark, f"{run}/heldout"):
+        raise ModelMissingError(f"the baseline run {run} stored no held-out predictions")
+    return spark.read.parquet(f"{run}/heldout")
+
+
+def calibration_by_decile(spark: SparkSession, raw_dir: str, bins: int = 10) -> DataFrame:
+    """Mean predicted probability and observed default rate per predicted-probability decile.
+
+    Bins come from approximate quantiles of the held-out probabilities (one
+    row of bounds), so rows are binned without a global sort.
+    """
+    preds = heldout_predictions(spark, raw_dir)
+    probs = [i / bins for i in range(1, bins)]
+    bounds = preds.agg(F.percentile_approx("probability_1", probs, 10000).alias("b"))
+    # One row of (bins - 1) bounds, attached to every prediction.
+    keyed = preds.withColumn("_one", F.lit(1))
+    binned = keyed.join(F.broadcast(bounds.withColumn("_one", F.lit(1))), "_one")
+    binned = binned.withColumn("decile", F.size(F.filter("b", lambda x: x < F.col("probability_1"))) + 1)
+    return binned.groupBy("decile").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("probability_1").alias("mean_predicted"),
+        F.avg(F.col(LABEL).cast("double")).alias("observed_rate"),
+        F.min("probability_1").alias("min_predicted"),
+        F.max("probability_1").alias("max_predicted"),
+    ).select(
+        F.col("decile").cast("int"), "rows", "mean_predicted", "observed_rate", "min_predicted", "max_predicted"
+    )

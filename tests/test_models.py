@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from scoreflow.operators import learners as L
 from scoreflow.operators import requests as RQ
-from scoreflow.plans import explain, scoring, training
+from scoreflow.plans import explain, features, scoring, training
 from scoreflow.streaming import score_stream
 
 FAST = L.BASELINE.with_rounds(8)
@@ -58,7 +58,7 @@ def test_submission_by_key_and_reload(spark, sf01, trained):
     probs = [r.TARGET for r in sub.collect()]
     assert all(p is None or 0.0 <= p <= 1.0 for p in probs)
     model = training.load_model(spark, training.baseline_model_path(spark, sf01))
-    again = scoring.score_applications(model, training.stored_feature_tables(spark, sf01)[1])
+    again = scoring.score_applications(model, features.stored_feature_tables(spark, sf01)[1])
     joined = sub.join(again, "SK_ID_CURR").where(F.abs(F.col("TARGET") - F.col("probability")) > 1e-12)
     assert joined.count() == 0
 
@@ -126,3 +126,11 @@ def test_attributions_are_additive(spark, sf01, monkeypatch):
         assert r.probability == pytest.approx(1 / (1 + math.exp(-r.log_odds)))
     ranking = explain.feature_attribution_ranking(spark, sf01).collect()
     assert sorted(r.rank for r in ranking) == list(range(1, len(ranking) + 1))
+
+
+def test_calibration_deciles_cover_heldout_rows(spark, sf01, trained):
+    table = training.calibration_by_decile(spark, sf01).collect()
+    heldout = training.heldout_predictions(spark, sf01).count()
+    assert sum(r.rows for r in table) == heldout
+    assert all(r.min_predicted <= r.mean_predicted <= r.max_predicted for r in table)
+    assert all(0.0 <= r.observed_rate <= 1.0 for r in table)

@@ -87,3 +87,11 @@ def test_ingest_keeps_rows_and_nulls_nan(spark, sf001):
     rows = {r.table_name: r for r in P.ingest_raw_tables(spark, sf001).collect()}
     assert all(r.rows_read == r.rows_written for r in rows.values())
     assert all(r.null_cells_after >= r.nan_cells for r in rows.values())
+
+
+def test_feature_drift_is_small_and_non_negative(spark, sf01):
+    rows = P.feature_drift_train_vs_test(spark, sf01).collect()
+    assert len(rows) == 257
+    assert all(r.psi >= -1e-12 for r in rows)
+    train_rows = {r.train_rows for r in rows}
+    assert train_rows == {spark.read.parquet(f"{sf01}/application_train.parquet").count()}
