@@ -12,9 +12,9 @@ read) are skipped by every statistic; a statistic with no value is null.
 first summarised per loan, the loan summaries are attached to the bureau
 rows, and those are rolled up per applicant like any other block.
 
-Six blocks give 231 named values per applicant. ``merge_blocks`` combines
-them with one union and one grouped shuffle instead of a chain of full
-outer joins, each of which would re-shuffle its coalesced key.
+Six blocks give 231 named values per applicant. ``merge_blocks`` joins
+them onto the distinct applicant keys; the blocks keep the partitioning of
+their own aggregation, so the merge shuffles only the key column.
 """
 
 from __future__ import annotations
@@ -287,30 +287,24 @@ def block_frames(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def merge_blocks(blocks: dict[str, DataFrame], specs: tuple[BlockSpec, ...] = BLOCKS) -> DataFrame:
     """One wide row per applicant present in any block.
 
-    Each block has at most one row per applicant and owns its columns, so
-    after a union every column has at most one non-null value per key and
-    ``max`` picks it. A block without a row for the applicant leaves all its
-    names null, record count included. The wide projections are built from
-    SQL expression strings, one JVM call per projection.
+    The applicants are the distinct keys of all blocks (one narrow column
+    shuffled once). Each block comes out of its own ``groupBy`` already
+    hash-partitioned by the key, so left-joining the blocks onto the keys
+    moves no block data again; a chain of full outer joins would instead
+    re-shuffle its coalesced key at every step, and a union of
+    null-padded wide rows would shuffle every block at full width. A block
+    without a row for the applicant leaves all its names null, record
+    count included.
     """
-    names = feature_names(specs)
-    aligned = []
+    keys = reduce(DataFrame.unionAll, [blocks[s.prefix].select(KEY) for s in specs]).distinct()
+    merged = keys
     for s in specs:
-        own = set(s.value_names)
-        exprs = [f"`{KEY}`"] + [
-            f"CAST(`{n}` AS DOUBLE) AS `{n}`" if n in own else f"CAST(NULL AS DOUBLE) AS `{n}`"
-            for n in names
-        ]
-        aligned.append(blocks[s.prefix].selectExpr(*exprs))
-    unioned = reduce(DataFrame.unionAll, aligned)
-    return unioned.groupBy(KEY).agg(*[F.expr(f"max(`{n}`) AS `{n}`") for n in names])
-
-
-def typed_counts(wide: DataFrame, specs: tuple[BlockSpec, ...] = BLOCKS) -> DataFrame:
-    """Record counts back to bigint after a merge that carried them as double."""
+        merged = merged.join(blocks[s.prefix].select(KEY, *s.value_names), KEY, "left")
+    names = feature_names(specs)
     counts = {s.count_name for s in specs}
-    return wide.selectExpr(
-        *[f"CAST(`{c}` AS BIGINT) AS `{c}`" if c in counts else f"`{c}`" for c in wide.columns]
+    return merged.selectExpr(
+        f"`{KEY}`",
+        *[f"`{n}`" if n in counts else f"CAST(`{n}` AS DOUBLE) AS `{n}`" for n in names],
     )
 
 

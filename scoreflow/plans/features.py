@@ -100,7 +100,7 @@ def applicant_debt_ratio(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def history_features(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Flat merge of the six blocks: one row per applicant with any history."""
-    return R.typed_counts(R.merge_blocks(R.block_frames(_history(spark, raw_dir))))
+    return R.merge_blocks(R.block_frames(_history(spark, raw_dir)))
 
 
 def merge_feature_blocks(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -340,7 +340,9 @@ def feature_block_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 
-def feature_drift_train_vs_test(spark: SparkSession, raw_dir: str, bins: int = 10) -> DataFrame:
+def feature_drift_train_vs_test(
+    spark: SparkSession, raw_dir: str, bins: int = 10, accuracy: int = 1000
+) -> DataFrame:
     """Population stability index of every numeric feature, training against test.
 
     Bins are approximate ``bins``-quantiles of the training values (one row
@@ -362,7 +364,7 @@ def feature_drift_train_vs_test(spark: SparkSession, raw_dir: str, bins: int = 1
     bounds = (
         both.where((F.col("side") == "train") & F.col("value").isNotNull())
         .groupBy("column")
-        .agg(F.percentile_approx("value", probs, 10000).alias("bounds"))
+        .agg(F.percentile_approx("value", probs, accuracy).alias("bounds"))
     )
     # One row of (bins - 1) bounds per feature.
     binned = both.join(F.broadcast(bounds), "column", "left").withColumn(

@@ -45,3 +45,21 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf01() -> str:
     return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-data folder next to the scale folders")
+    return path
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def raw(request) -> str:
+    """Each raw-table folder the SQL comparisons run over."""
+    path = os.path.join(data_root(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} folder")
+    return path

@@ -25,8 +25,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_sql(spark, sf01, job, sql):
-    assert_same(job(spark, sf01), sf01, sql)
+def test_matches_sql(spark, raw, job, sql):
+    assert_same(job(spark, raw), raw, sql)
 
 
 def test_block_widths():
@@ -92,7 +92,7 @@ def test_merge_and_enrich_keep_missing_blocks(spark):
     a = spark.createDataFrame([(1, 5)], "SK_ID_CURR bigint, a_record_count bigint")
     b = spark.createDataFrame([(2, 7), (4, 1)], "SK_ID_CURR bigint, b_record_count bigint")
     specs = (R.BlockSpec("a", "a", ()), R.BlockSpec("b", "b", ()))
-    merged = R.typed_counts(R.merge_blocks({"a": a, "b": b}, specs), specs)
+    merged = R.merge_blocks({"a": a, "b": b}, specs)
     got = {r.SK_ID_CURR: (r.a_record_count, r.b_record_count) for r in merged.collect()}
     assert got == {1: (5, None), 2: (None, 7), 4: (None, 1)}
     apps = spark.createDataFrame([Row(SK_ID_CURR=k) for k in (1, 2, 3)])
@@ -115,13 +115,13 @@ def test_feature_tables_shape(spark, sf001):
     assert merged.where("size(filter(map_values(features), v -> v IS NOT NULL)) = 0").count() == 0
 
 
-def test_full_width_feature_table_matches_sql(spark, sf01):
-    flat = P.training_feature_table(spark, sf01)
+def test_full_width_feature_table_matches_sql(spark, raw):
+    flat = P.training_feature_table(spark, raw)
     assert len(flat.columns) == 41 + 231
-    assert_same(flat, sf01, S.TRAINING_FEATURE_TABLE_SQL)
+    assert_same(flat, raw, S.TRAINING_FEATURE_TABLE_SQL)
 
 
-def test_training_medians_match_sql(spark, sf01):
+def test_training_medians_match_sql(spark, raw):
     from scoreflow.plans.samples import training_medians
 
-    assert_same(training_medians(spark, sf01), sf01, S.TRAINING_MEDIANS_SQL)
+    assert_same(training_medians(spark, raw), raw, S.TRAINING_MEDIANS_SQL)

@@ -28,8 +28,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_sql(spark, sf01, job, sql):
-    assert_same(job(spark, sf01), sf01, sql)
+def test_matches_sql(spark, raw, job, sql):
+    assert_same(job(spark, raw), raw, sql)
 
 
 def test_label_shares_keep_missing_labels(spark):

@@ -26,8 +26,8 @@ def test_quota_largest_remainder():
     ],
     ids=["sample", "kfold", "holdout"],
 )
-def test_matches_sql(spark, sf01, job, sql, kwargs):
-    assert_same(job(spark, sf01, **kwargs), sf01, sql)
+def test_matches_sql(spark, raw, job, sql, kwargs):
+    assert_same(job(spark, raw, **kwargs), raw, sql)
 
 
 def test_exact_sample_sizes_and_independence_of_partitioning(spark, sf01):
