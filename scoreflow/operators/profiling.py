@@ -220,8 +220,14 @@ def table_summary(name: str, df: DataFrame, first_values: int = 5) -> DataFrame:
     )
 
 
-def table_profile(name: str, df: DataFrame) -> DataFrame:
-    """Rows, columns and missing cells of one whole table."""
+def table_profile(name: str, df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Rows, columns and missing cells of one table.
+
+    The whole table by default; with ``max_rows``, the rows with the lowest
+    first-column values (a top-k, not a sort of the table).
+    """
+    if max_rows is not None:
+        df = df.orderBy(df.columns[0]).limit(max_rows)
     n_cols = len(df.columns)
     if n_cols:
         missing = " + ".join(

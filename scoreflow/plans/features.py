@@ -9,7 +9,10 @@ forced; see ``scoreflow.sources.store`` for the complete-write rule.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.util import inheritable_thread_target
 
 from scoreflow.operators import rollup as R
 from scoreflow.session import dataset_dir
@@ -134,12 +137,17 @@ def stored_feature_tables(
     if force_rebuild or not (train_path and test_path):
         hist_path = store.write_parquet(history_features(spark, raw_dir), base, HISTORY_FEATURES)
         history = spark.read.parquet(hist_path)
-        train_path = store.write_parquet(
-            enrich(read_table(spark, raw_dir, "application_train"), history), base, TRAIN_FEATURES
-        )
-        test_path = store.write_parquet(
-            enrich(read_table(spark, raw_dir, "application_test"), history), base, TEST_FEATURES
-        )
+
+        def write(split: tuple[str, str]) -> str:
+            table, name = split
+            return store.write_parquet(enrich(read_table(spark, raw_dir, table), history), base, name)
+
+        # The two joins are independent jobs; run them side by side.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            train_path, test_path = pool.map(
+                inheritable_thread_target(spark)(write),
+                [("application_train", TRAIN_FEATURES), ("application_test", TEST_FEATURES)],
+            )
     return spark.read.parquet(train_path), spark.read.parquet(test_path)
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from scoreflow.operators import profiling as Q
 from scoreflow.operators import rollup as R
@@ -134,13 +136,16 @@ def table_overview(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
-def file_profiles(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Per raw table: rows, columns, missing cells and ratio, and stored size in MiB."""
+def file_profiles(spark: SparkSession, raw_dir: str, max_rows: int | None = None) -> DataFrame:
+    """Per raw table: rows, columns, missing cells and ratio, and stored size in MiB.
+
+    ``max_rows`` profiles only the rows with the lowest first-column values.
+    """
     frames = []
     for t in _present_tables(spark, raw_dir):
         size_mb = store.total_size(spark, table_path(raw_dir, t)) / (1024.0 * 1024.0)
         frames.append(
-            Q.table_profile(t, read_stored(spark, raw_dir, t)).withColumn(
+            Q.table_profile(t, read_stored(spark, raw_dir, t), max_rows).withColumn(
                 "file_size_mb", F.lit(round(size_mb, 6))
             )
         )
@@ -247,26 +252,28 @@ def ingest_raw_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
     the new one is committed. A table lacking its id column fails the job.
     """
     base = dataset_dir(spark, raw_dir)
-    frames = []
-    for t in _present_tables(spark, raw_dir):
+
+    def ingest(t: str) -> tuple:
         raw = read_stored(spark, raw_dir, t)
         typed = read_table(spark, raw_dir, t)
         path = store.write_parquet(typed, base, f"typed/{t}")
         copy = spark.read.parquet(path)
         doubles = [f.name for f in raw.schema.fields if f.dataType.typeName() in ("double", "float")]
         nan_expr = " + ".join(f"CAST(isnan(`{c}`) AS BIGINT)" for c in doubles) or "CAST(0 AS BIGINT)"
-        before = raw.agg(
+        b = raw.agg(
             F.count(F.lit(1)).alias("rows_read"),
             F.coalesce(F.expr(f"sum({nan_expr})"), F.lit(0)).cast("bigint").alias("nan_cells"),
-        )
+        ).first()
         null_expr = " + ".join(f"CAST((`{f.name}` IS NULL) AS BIGINT)" for f in copy.schema.fields)
-        after = copy.agg(
+        a = copy.agg(
             F.count(F.lit(1)).alias("rows_written"),
             F.coalesce(F.expr(f"sum({null_expr})"), F.lit(0)).cast("bigint").alias("null_cells_after"),
-        )
-        b = before.first()
-        a = after.first()
-        frames.append((t, b.rows_read, a.rows_written, len(copy.columns), b.nan_cells, a.null_cells_after))
+        ).first()
+        return (t, b.rows_read, a.rows_written, len(copy.columns), b.nan_cells, a.null_cells_after)
+
+    # Tables are independent: their jobs share the cluster at once.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        frames = list(pool.map(inheritable_thread_target(spark)(ingest), _present_tables(spark, raw_dir)))
     return spark.createDataFrame(
         frames,
         "table_name string, rows_read bigint, rows_written bigint, columns int, nan_cells bigint, null_cells_after bigint",

@@ -17,6 +17,8 @@ import tempfile
 from pyspark.sql import SparkSession
 
 _LOCAL_ROOTS: dict[str, str] = {}
+# Version of the stored layout; stored runs of another layout are never reused.
+STORE_LAYOUT = "layout-2"
 
 
 def build_session(app_name: str = "scoreflow", master: str | None = None) -> SparkSession:
@@ -64,4 +66,4 @@ def dataset_dir(spark: SparkSession, raw_dir: str) -> str:
     raw = raw_dir.rstrip("/")
     name = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(raw)) or "data"
     tag = hashlib.sha1(raw.encode("utf-8")).hexdigest()[:10]
-    return f"{checkpoint_root(spark)}/scoreflow/{name}-{tag}"
+    return f"{checkpoint_root(spark)}/scoreflow/{STORE_LAYOUT}/{name}-{tag}"

@@ -5,7 +5,9 @@ each micro-batch with a model loaded once per run, and appends the results
 to a keyed result table. Records are independent, so no streaming state is
 needed; repeats are removed inside each batch and against the rows already
 written (an anti-join on request_id and record_no), which also makes a
-batch that is re-run after a failure add nothing twice. Progress lives in
+batch that is re-run after a failure add nothing twice. Results are stored
+by send day, and a repeat is an exact copy with the same send time, so the
+anti-join reads only the days present in the batch. Progress lives in
 the checkpoint, so a restart resumes where the last committed batch ended.
 """
 
@@ -15,6 +17,7 @@ import os
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scoreflow.operators import requests as RQ
 from scoreflow.plans.scoring import score_records
@@ -24,6 +27,8 @@ from scoreflow.sources import store
 from scoreflow.sources.tables import SCHEMAS, table_path
 
 RESULT_COLUMNS = ("request_id", "record_no", "sent_at", "valid", "probability", "error")
+# Results are stored partitioned by the day the record was sent.
+DATE_COLUMN = "sent_date"
 
 
 def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 100) -> DataFrame:
@@ -51,10 +56,19 @@ def _batch_writer(model: PipelineModel, sink: str):
         spark = batch.sparkSession
         records = RQ.distinct_records(batch)
         scored = score_records(model, records, keep=("sent_at",)).select(*RESULT_COLUMNS)
+        scored = scored.withColumn(DATE_COLUMN, F.to_date("sent_at"))
         if store.path_exists(spark, sink):
-            done = spark.read.parquet(sink).select(*RQ.RECORD_KEY)
-            scored = scored.join(done, list(RQ.RECORD_KEY), "left_anti")
-        scored.write.mode("append").parquet(sink)
+            # Repeats are exact copies, so they share the send date: only the
+            # result partitions of this batch's dates can hold them.
+            dates = [r[0] for r in batch.select(F.to_date("sent_at")).distinct().collect()]
+            day = F.col(DATE_COLUMN).isin([d for d in dates if d is not None])
+            if None in dates:
+                day = day | F.col(DATE_COLUMN).isNull()
+            done = spark.read.parquet(sink).where(day).select(*RQ.RECORD_KEY, DATE_COLUMN)
+            same = [scored[k] == done[k] for k in RQ.RECORD_KEY]
+            same.append(scored[DATE_COLUMN].eqNullSafe(done[DATE_COLUMN]))
+            scored = scored.join(done, same, "left_anti")
+        scored.write.mode("append").partitionBy(DATE_COLUMN).parquet(sink)
 
     return write
 

@@ -134,3 +134,26 @@ def test_calibration_deciles_cover_heldout_rows(spark, sf01, trained):
     assert sum(r.rows for r in table) == heldout
     assert all(r.min_predicted <= r.mean_predicted <= r.max_predicted for r in table)
     assert all(0.0 <= r.observed_rate <= 1.0 for r in table)
+
+
+def test_explainer_codes_follow_category_map(spark, sf01, monkeypatch):
+    from pyspark.ml import PipelineModel
+
+    from scoreflow.plans.quality import category_index_map
+
+    monkeypatch.setitem(L.EXPLAINERS, "gbt_deep", L.EXPLAINERS["gbt_deep"].with_rounds(3))
+    run = explain.fit_explainer_run(spark, sf01, "gbt_deep", force_rebuild=True, rows=300, explained=20)
+    model = PipelineModel.load(f"{run}/model")
+    coders = [s for s in model.stages if type(s).__name__ == "StringIndexerModel"]
+    expected = {}
+    for r in category_index_map(spark, sf01).collect():
+        expected.setdefault(r.column_name, {})[r.category] = r.category_index
+    assert len(coders) == len(expected)
+    for coder in coders:
+        name = coder.getInputCol()[: -len("__filled")]
+        assert {cat: i for i, cat in enumerate(coder.labels)} == expected[name]
+    # A category the map does not hold gets the code equal to the category count.
+    coder = coders[0]
+    probe = spark.createDataFrame([("no such category",)], f"`{coder.getInputCol()}` string")
+    (row,) = coder.transform(probe).collect()
+    assert row[coder.getOutputCol()] == len(coder.labels)

@@ -95,3 +95,9 @@ def test_feature_drift_is_small_and_non_negative(spark, sf01):
     assert all(r.psi >= -1e-12 for r in rows)
     train_rows = {r.train_rows for r in rows}
     assert train_rows == {spark.read.parquet(f"{sf01}/application_train.parquet").count()}
+
+
+def test_profile_row_cap_takes_lowest_keys(spark):
+    df = spark.createDataFrame([(k, None if k % 2 else 1.0) for k in range(10)], "k bigint, v double")
+    (row,) = Q.table_profile("t", df, max_rows=4).collect()
+    assert row.rows_profiled == 4 and row.missing_cells == 2

@@ -46,3 +46,12 @@ def test_runs_become_visible_only_when_complete(spark, tmp_path):
     spark.range(2).write.parquet(half)
     (tmp_path / half.split(base)[1].lstrip("/") / "_SUCCESS").unlink()
     assert store.latest_run(spark, base, "t") == first
+
+
+def test_list_source_files(spark, sf001):
+    from scoreflow.sources.listing import list_source_files
+
+    files = {r.file_name: r.size_mb for r in list_source_files(spark, sf001).collect()}
+    assert "application_train.parquet" in files and files["application_train.parquet"] > 0
+    with pytest.raises(FileNotFoundError):
+        list_source_files(spark, sf001, pattern="*.nothing")
