@@ -117,19 +117,29 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     return rows.select("id", F.array_sort(F.concat(*[F.col(k.name) for k in KINDS])).alias("spans"))
 
 
-def mask_personal_data(text: Column) -> Column:
-    """``text`` with every span replaced by its kind in angle brackets, kind after kind; null stays null."""
-    for kind in KINDS:
-        found, pieces = _parts(text, kind)
-        kept = F.lit(0.0 if kind.base else THRESHOLD)
-        tag = F.lit(f"<{kind.name.upper()}>")
+def _masked(kind: Kind) -> Column:
+    """The text put together again from ``pieces`` and ``found``, with a tag for every confirmed match."""
+
+    def after(piece: Column, k: Column) -> Column:
+        match = F.get("found", k)
+        score = _scored(match, piece, F.get("pieces", k + 1), kind)
+        confirmed = score >= (0.0 if kind.base else THRESHOLD)
+        return F.concat(piece, F.when(match.isNull(), "").when(confirmed, f"<{kind.name.upper()}>").otherwise(match))
+
+    return F.array_join(F.transform("pieces", after), "")
+
 
-        def rebuilt(piece: Column, k: Column, found=found, pieces=pieces, kind=kind, kept=kept, tag=tag) -> Column:
-            match = F.get(found, k)
-            return F.concat(piece, F.when(match.isNull(), "").when(_scored(match, piece, F.get(pieces, k + 1), kind) >= kept, tag).otherwise(match))
+def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with the personal data in ``text_col`` replaced by its kind in angle brackets, kind after kind.
 
-        text = F.when(text.rlike(kind.pattern), F.array_join(F.transform(pieces, rebuilt), "")).otherwise(text)
-    return text
+    Null stays null and all other columns stay as they are, whatever their names.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"))
+    for kind in KINDS:
+        found, pieces = _parts(F.col("text"), kind)
+        rows = rows.withColumn("found", found).withColumn("pieces", F.when(F.size("found") > 0, pieces))
+        rows = rows.withColumn("text", F.when(F.size("found") > 0, _masked(kind)).otherwise(F.col("text"))).drop("found", "pieces")
+    return rows.select(*[F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def personal_data_report(found: DataFrame) -> DataFrame:
