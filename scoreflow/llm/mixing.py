@@ -15,10 +15,10 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoreflow.llm.tables import read, stored
+from scoreflow.llm.tables import dealt_out, read, stored
 
 _ROUNDS = 12
-_SLOTS_A_ROW = 1 << 14
+_SLOTS_A_ROW = 1 << 13
 
 
 def word_count(text: Column) -> Column:
@@ -37,7 +37,8 @@ def permuted(index: Column, n: Column, *key: Column) -> Column:
         other = F.pmod(F.xxhash64(turn, *key) % n - x, n)
         return F.when(F.xxhash64(F.greatest(x, other), turn, *key) % 2 == 0, other).otherwise(x)
 
-    return F.aggregate(F.array(*[F.lit(r) for r in range(_ROUNDS)]), index.cast("bigint"), swap)
+    # Never null, and saying so spares Spark a check that would run all rounds again.
+    return F.coalesce(F.aggregate(F.array(*[F.lit(r) for r in range(_ROUNDS)]), index.cast("bigint"), swap), F.lit(0))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, limit: float) -> DataFrame:
@@ -130,12 +131,9 @@ def mixed_blocks(
         "plan",
     )
     rows = F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("slots") - 1) / _SLOTS_A_ROW)))
-    dealt = (
-        plan.where("slots > 0")
-        .withColumn("part", rows)
-        .repartition("place", "part")
-        .withColumn("turn", F.explode(F.sequence(F.col("part") * _SLOTS_A_ROW, F.least("slots", (F.col("part") + 1) * _SLOTS_A_ROW) - 1)))
-    )
+    parts = dealt_out(plan.where("slots > 0").withColumn("part", rows), "place", "part")
+    turns = F.sequence(F.col("part") * _SLOTS_A_ROW, F.least("slots", (F.col("part") + 1) * _SLOTS_A_ROW) - 1)
+    dealt = parts.withColumn("turn", F.explode(turns))
     slot = permuted(F.col("slots_before") + F.col("turn"), F.col("all_slots"), F.lit(seed))
     block = permuted(F.col("turn") % F.col("blocks"), F.col("blocks"), F.lit(seed), F.col("place"), F.floor(F.col("turn") / F.col("blocks")))
     dealt = dealt.select("place", block.alias("block"), slot.alias("slot")).withColumn("shard", F.floor(F.col("slot") / shard_blocks))
@@ -146,7 +144,7 @@ def mixed_blocks(
     begin = F.greatest(F.col("start"), F.col("block") * block_words)
     end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
     return pieces.withColumn("first_word", begin - F.col("start")).withColumn("words", end - begin).join(
-        dealt, ["place", "block"], "left"
+        dealt.hint("merge"), ["place", "block"], "left"  # made from a few rows, it looks small enough to broadcast
     ).select(
         "shard", "slot", "place", "block", "id", "first_word", "words", "size", "source_size", "target", "bucket", "row"
     )

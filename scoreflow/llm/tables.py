@@ -27,3 +27,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def dealt_out(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` spread over all shuffle partitions by ``keys``.
+
+    For few small rows that stand for much work: without a fixed number of
+    partitions Spark would put them into one task because of their size.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
