@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreflow.llm.tables import new_folder, read, stored
+from scoreflow.llm.tables import dealt_out, new_folder, read, stored
 
 _MAGIC = b"\x1f\x8b\x08"
 _STEP = 1 << 16
@@ -199,7 +199,7 @@ def read_archives(files: DataFrame, payloads: bool = True, range_bytes: int = 8
                             found, held = [], 0
                     yield _frame(found, columns)
 
-    return ranges.repartition("path", "start").mapInPandas(scan, schema)
+    return dealt_out(ranges, "path", "start").mapInPandas(scan, schema)
 
 
 def _frame(found: list[dict], columns: list[str]) -> pd.DataFrame:
