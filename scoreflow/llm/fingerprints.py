@@ -57,10 +57,11 @@ def followed(docs: DataFrame, id_col: str, text_col: str, buckets: int) -> DataF
     bounds = sorted(set(rows.approxQuantile("id", [i / buckets for i in range(1, buckets)], 0.2 / buckets)))
     bucket = F.size(F.filter(F.array(*[F.lit(int(b)) for b in bounds]).cast("array<bigint>"), lambda x: x < F.col("id")))
     bucket = F.greatest(bucket, F.lit(0)) if bounds else F.lit(0)
-    firsts = rows.groupBy(bucket.alias("bucket")).agg(F.min("id").alias("id")).orderBy("bucket").collect()
-    hosts = F.array().cast("array<int>")
-    for k, first in enumerate(firsts):  # at most one for each bucket
-        hosts = F.when(F.col("id").eqNullSafe(F.lit(first["id"])), F.array(F.lit(firsts[k - 1]["bucket"]))).otherwise(hosts)
+    key = F.coalesce("id", F.lit(-(1 << 63)))
+    firsts = rows.groupBy(bucket.alias("bucket")).agg(F.min(key).alias("id")).orderBy("bucket").collect()
+    at = F.array_position(F.array(*[F.lit(r["id"]) for r in firsts]).cast("array<bigint>"), key).cast("int")
+    hosts = F.array(*[F.lit(firsts[k - 1]["bucket"]) for k in range(len(firsts))]).cast("array<int>")
+    hosts = F.when(at > 0, F.array(F.element_at(hosts, at))).otherwise(F.array().cast("array<int>"))
     own = F.array(F.struct(bucket.alias("bucket"), F.lit(False).alias("guest")))
     guests = F.transform(hosts, lambda b: F.struct(b.alias("bucket"), F.lit(True).alias("guest")))
     spread = rows.select("id", "text", F.explode(F.concat(own, guests)).alias("to")).select("id", "text", "to.*")
