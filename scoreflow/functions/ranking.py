@@ -23,7 +23,7 @@ def _offsets(df: DataFrame, groups: list[str], bucket: str, value: str) -> DataF
     # groups x buckets rows, bounded by the bucket count: safe to broadcast.
     return F.broadcast(
         totals.select(
-            *groups, bucket, F.coalesce(F.sum("_bucket_total").over(w), F.lit(0)).alias("_offset")
+            *[F.col(c).alias(f"_of_{c}") for c in [*groups, bucket]], F.coalesce(F.sum("_bucket_total").over(w), F.lit(0)).alias("_offset")
         )
     )
 
@@ -49,9 +49,9 @@ def running_sum_below(
     w = Window.partitionBy(*groups, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     local = F.coalesce(F.sum(value).over(w), F.lit(0))
     return (
-        with_bucket.join(offsets, [*groups, b], "left")
+        with_bucket.join(offsets, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in [*groups, b]], "left")
         .withColumn(out, local + F.col("_offset"))
-        .drop(b, "_offset")
+        .drop(b, "_offset", *[f"_of_{c}" for c in [*groups, b]])
     )
 
 

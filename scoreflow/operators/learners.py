@@ -104,9 +104,9 @@ def assembler_of(model: PipelineModel) -> MedianAssemblerModel:
     raise ValueError("the pipeline has no median-assembly stage")
 
 
-def training_partitions(rows: int, parallelism: int, rows_per_partition: int = 20_000) -> int:
-    """Partitions for a training frame: few for small samples, at most 2x the cores."""
-    return max(1, min(2 * parallelism, math.ceil(rows / rows_per_partition)))
+def training_partitions(rows: int, rows_per_partition: int = 20_000) -> int:
+    """Partitions for a training frame, by its rows alone, so that any cluster samples alike."""
+    return max(1, math.ceil(rows / rows_per_partition))
 
 
 @dataclass

@@ -63,33 +63,29 @@ def exact_medians(
     df: DataFrame,
     cols: list[str],
     accuracy: int = DEFAULT_ACCURACY,
-    direct_limit: int = 2_000_000,
 ) -> dict[str, float | None]:
     """Exact median per column (mean of the two middle values for even counts).
 
-    Columns with at most ``direct_limit`` values are ranked directly (one
-    window partition per column holds at most that many distinct values);
-    larger ones are first bracketed by approximate quantiles.
+    Approximate quantiles bracket the middle of every column, and only the
+    distinct values inside the bracket are ranked.
     """
     if not cols:
         return {}
     counts = non_missing_counts(df, cols)
     result: dict[str, float | None] = {c: None for c in cols if counts[c] == 0}
-    small = [c for c in cols if 0 < counts[c] <= direct_limit]
-    large = [c for c in cols if counts[c] > direct_limit]
-    result.update(_select_ranks(df, small, counts, {c: (None, None) for c in small}))
-    if large:
+    filled = [c for c in cols if counts[c] > 0]
+    if filled:
         width = 3.0 / accuracy
         lo_q, hi_q = max(0.0, 0.5 - width), min(1.0, 0.5 + width)
         row = df.agg(
             *[
                 F.percentile_approx(_clean(c), [lo_q, hi_q], accuracy).alias(f"b{i}")
-                for i, c in enumerate(large)
+                for i, c in enumerate(filled)
             ]
         ).first()
-        bounds = {c: tuple(row[f"b{i}"]) for i, c in enumerate(large)}
-        found = _select_ranks(df, large, counts, bounds)
-        missed = [c for c in large if c not in found]
+        bounds = {c: tuple(row[f"b{i}"]) for i, c in enumerate(filled)}
+        found = _select_ranks(df, filled, counts, bounds)
+        missed = [c for c in filled if c not in found]
         if missed:
             found.update(_select_ranks(df, missed, counts, {c: (None, None) for c in missed}))
         result.update(found)

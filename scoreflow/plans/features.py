@@ -22,6 +22,8 @@ from scoreflow.sources.tables import SCHEMAS, read_table
 TRAIN_FEATURES = "features_train"
 TEST_FEATURES = "features_test"
 HISTORY_FEATURES = "features_history"
+# Both tables of one build lie in one run, which counts once its last part is written.
+FEATURE_RUNS = "feature_tables"
 
 
 def _history(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
@@ -132,23 +134,26 @@ def stored_feature_tables(
     recomputing six roll-ups) and both tables are written again.
     """
     base = dataset_dir(spark, raw_dir)
-    train_path = store.latest_run(spark, base, TRAIN_FEATURES)
-    test_path = store.latest_run(spark, base, TEST_FEATURES)
-    if force_rebuild or not (train_path and test_path):
+    run = None if force_rebuild else store.latest_run(spark, base, FEATURE_RUNS, last_part="complete")
+    if run is None:
+        run = store.new_run_path(base, FEATURE_RUNS)
         hist_path = store.write_parquet(history_features(spark, raw_dir), base, HISTORY_FEATURES)
         history = spark.read.parquet(hist_path)
 
-        def write(split: tuple[str, str]) -> str:
+        def write(split: tuple[str, str]) -> None:
             table, name = split
-            return store.write_parquet(enrich(read_table(spark, raw_dir, table), history), base, name)
+            enrich(read_table(spark, raw_dir, table), history).write.parquet(f"{run}/{name}")
 
         # The two joins are independent jobs; run them side by side.
         with ThreadPoolExecutor(max_workers=2) as pool:
-            train_path, test_path = pool.map(
-                inheritable_thread_target(spark)(write),
-                [("application_train", TRAIN_FEATURES), ("application_test", TEST_FEATURES)],
+            list(
+                pool.map(
+                    inheritable_thread_target(spark)(write),
+                    [("application_train", TRAIN_FEATURES), ("application_test", TEST_FEATURES)],
+                )
             )
-    return spark.read.parquet(train_path), spark.read.parquet(test_path)
+        spark.range(1).write.parquet(f"{run}/complete")  # only now does the pair count
+    return spark.read.parquet(f"{run}/{TRAIN_FEATURES}"), spark.read.parquet(f"{run}/{TEST_FEATURES}")
 
 
 def as_feature_map(flat: DataFrame) -> DataFrame:

@@ -39,15 +39,20 @@ def fill_template(template: DataFrame | None, scores: DataFrame) -> DataFrame:
     return template.select(KEY).join(scores, KEY, "left").select(KEY, F.col("probability").alias("TARGET"))
 
 
-def score_test_applications(spark: SparkSession, raw_dir: str, use_template: bool = True) -> DataFrame:
-    """Score every test applicant with the baseline model and store the submission CSV."""
-    model = load_model(spark, baseline_model_path(spark, raw_dir))
+def score_test_applications(
+    spark: SparkSession, raw_dir: str, use_template: bool = True, model_path: str | None = None
+) -> DataFrame:
+    """Score every test applicant with the baseline model and store the submission CSV.
+
+    A ``model_path`` without a model is an error; without a path the baseline is used, trained if need be.
+    """
+    model = load_model(spark, model_path or baseline_model_path(spark, raw_dir))
     test = stored_feature_tables(spark, raw_dir)[1]
     template = None
     if use_template and store.path_exists(spark, table_path(raw_dir, "sample_submission")):
         template = read_table(spark, raw_dir, "sample_submission")
     submission = fill_template(template, score_applications(model, test))
-    path = store.write_report_csv(submission, dataset_dir(spark, raw_dir), "reports/submission")
+    path = store.write_csv(submission, dataset_dir(spark, raw_dir), "reports/submission")
     return spark.read.schema("SK_ID_CURR bigint, TARGET double").option("header", "true").csv(path)
 
 
@@ -89,9 +94,9 @@ def score_records(model: PipelineModel, records: DataFrame, keep: tuple[str, ...
     )
 
 
-def score_request_batch(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Score every distinct scoring record with the baseline model."""
-    model = load_model(spark, baseline_model_path(spark, raw_dir))
+def score_request_batch(spark: SparkSession, raw_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score every distinct scoring record with the model at ``model_path`` (an error if missing) or the baseline."""
+    model = load_model(spark, model_path or baseline_model_path(spark, raw_dir))
     return score_records(model, _records(spark, raw_dir))
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +65,7 @@ def _check_inputs(flat: DataFrame) -> list[str]:
 def materialize(df: DataFrame, run: str, name: str, rows: int) -> DataFrame:
     """Write ``df`` as part ``name`` of a run (cutting its lineage) and read it back, cached."""
     spark = df.sparkSession
-    parts = L.training_partitions(rows, spark.sparkContext.defaultParallelism)
+    parts = L.training_partitions(rows)
     path = f"{run}/{name}"
     df.repartition(parts, KEY).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).persist()
@@ -213,8 +214,8 @@ def compare_models_run(
             scores = [r.auc for r in per_fold]
             mean, std = L.mean_std(scores)
             return [preset.name, "ok", None, rows_used, folds, scores, mean, std]
-        except Exception as err:  # a preset that cannot run is reported, not fatal
-            reason = f"{type(err).__name__}: {err}"[:500]
+        except (ValueError, IllegalArgumentException) as err:  # settings the learner refuses; lost tasks stay failures
+            reason = f"{type(err).__name__}: {err}"
             return [preset.name, "skipped", reason, rows_used, folds, None, None, None]
 
     # All presets' fold fits share the cluster at once.

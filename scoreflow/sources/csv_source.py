@@ -72,6 +72,9 @@ def read_csv_table(
         if isinstance(f.dataType, T.StringType):
             typed.append(F.col(f.name))
         else:
-            typed.append(F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})").alias(f.name))
+            value = f"try_cast(`{f.name}` AS {f.dataType.simpleString()})"
+            if isinstance(f.dataType, T.IntegralType):  # written as 3.0 where the column had gaps
+                value = f"try_cast(regexp_replace(`{f.name}`, '[.]0*$', '') AS {f.dataType.simpleString()})"
+            typed.append(F.expr(value).alias(f.name))
     extras = [F.col(c) for c in text.columns if c not in set(schema.names)]
     return conform(text.select(*typed, *extras), schema)

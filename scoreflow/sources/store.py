@@ -58,7 +58,8 @@ def total_size(spark: SparkSession, path: str) -> int:
 
 
 def new_run_path(base: str, name: str) -> str:
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    now = time.time_ns()
+    stamp = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime(now // 10**9))}.{now % 10**9:09d}"
     return f"{base.rstrip('/')}/{name}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
@@ -102,6 +103,13 @@ def write_report_json(df: DataFrame, base: str, name: str) -> str:
     return path
 
 
+def write_csv(df: DataFrame, base: str, name: str) -> str:
+    """Write a table of any size as header CSV files, one per task, in a new run folder."""
+    path = new_run_path(base, name)
+    df.write.mode("errorifexists").option("header", "true").option("escape", '"').csv(path)
+    return path
+
+
 def write_report_csv(df: DataFrame, base: str, name: str) -> str:
     """Write a small table as one header CSV file in a new run folder."""
     path = new_run_path(base, name)

@@ -207,7 +207,9 @@ def conform(df: DataFrame, schema: TableSchema, nan_as_null: bool = True) -> Dat
     declared = set(schema.names)
     exprs = []
     for name, typ in schema.columns:
-        cast = f"CAST(`{name}` AS {_SQL_TYPES[typ]})"
+        stored = df.schema[name].dataType.simpleString()
+        given = f"nanvl(`{name}`, NULL)" if nan_as_null and stored in ("double", "float") else f"`{name}`"
+        cast = f"CAST({given} AS {_SQL_TYPES[typ]})"
         if nan_as_null and typ == "double":
             cast = f"nanvl({cast}, CAST(NULL AS DOUBLE))"
         exprs.append(f"{cast} AS `{name}`")

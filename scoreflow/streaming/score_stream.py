@@ -29,6 +29,21 @@ from scoreflow.sources.tables import SCHEMAS, table_path
 RESULT_COLUMNS = ("request_id", "record_no", "sent_at", "valid", "probability", "error")
 # Results are stored partitioned by the day the record was sent.
 DATE_COLUMN = "sent_date"
+# Declared, so that a folder whose first write died, or that never got a row, can be read.
+RESULT_SCHEMA = (
+    "request_id bigint, record_no int, sent_at timestamp, valid boolean, probability double, error string, sent_date date"
+)
+
+
+def _sent_day(sent_at: str = "sent_at"):
+    """The UTC day, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(sent_at)) / 86400).cast("int"))
+
+
+def read_results(spark: SparkSession, sink: str) -> DataFrame:
+    if not store.path_exists(spark, sink):
+        return spark.createDataFrame([], RESULT_SCHEMA)
+    return spark.read.schema(RESULT_SCHEMA).parquet(sink)
 
 
 def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 100) -> DataFrame:
@@ -56,15 +71,15 @@ def _batch_writer(model: PipelineModel, sink: str):
         spark = batch.sparkSession
         records = RQ.distinct_records(batch)
         scored = score_records(model, records, keep=("sent_at",)).select(*RESULT_COLUMNS)
-        scored = scored.withColumn(DATE_COLUMN, F.to_date("sent_at"))
+        scored = scored.withColumn(DATE_COLUMN, _sent_day())
         if store.path_exists(spark, sink):
             # Repeats are exact copies, so they share the send date: only the
             # result partitions of this batch's dates can hold them.
-            dates = [r[0] for r in batch.select(F.to_date("sent_at")).distinct().collect()]
+            dates = [r[0] for r in batch.select(_sent_day()).distinct().collect()]
             day = F.col(DATE_COLUMN).isin([d for d in dates if d is not None])
             if None in dates:
                 day = day | F.col(DATE_COLUMN).isNull()
-            done = spark.read.parquet(sink).where(day).select(*RQ.RECORD_KEY, DATE_COLUMN)
+            done = read_results(spark, sink).where(day).select(*RQ.RECORD_KEY, DATE_COLUMN)
             same = [scored[k] == done[k] for k in RQ.RECORD_KEY]
             same.append(scored[DATE_COLUMN].eqNullSafe(done[DATE_COLUMN]))
             scored = scored.join(done, same, "left_anti")
@@ -97,13 +112,15 @@ def run_scoring_stream(
 def score_request_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Score the scoring-request table as a stream and return the keyed results."""
     base = dataset_dir(spark, raw_dir)
-    sink = f"{base}/streams/scored_requests/results"
-    checkpoint = f"{base}/streams/scored_requests/checkpoint"
+    model_path = baseline_model_path(spark, raw_dir)
+    # Results belong to one model run: a retrained model starts its own stream.
+    run = f"{base}/streams/scored_requests/{model_path.split('/')[-2]}"
+    sink, checkpoint = f"{run}/results", f"{run}/checkpoint"
     run_scoring_stream(
         spark,
         table_path(raw_dir, "scoring_requests"),
-        baseline_model_path(spark, raw_dir),
+        model_path,
         sink,
         checkpoint,
     )
-    return spark.read.parquet(sink).select(*RESULT_COLUMNS)
+    return read_results(spark, sink).select(*RESULT_COLUMNS)

@@ -97,7 +97,7 @@ def test_feature_drift_is_small_and_non_negative(spark, sf01):
     assert train_rows == {spark.read.parquet(f"{sf01}/application_train.parquet").count()}
 
 
-def test_profile_row_cap_takes_lowest_keys(spark):
+def test_profile_counts_every_missing_cell(spark):
     df = spark.createDataFrame([(k, None if k % 2 else 1.0) for k in range(10)], "k bigint, v double")
-    (row,) = Q.table_profile("t", df, max_rows=4).collect()
-    assert row.rows_profiled == 4 and row.missing_cells == 2
+    (row,) = Q.table_profile("t", df).collect()
+    assert row.rows_profiled == 10 and row.missing_cells == 5

@@ -56,7 +56,7 @@ def test_exact_median_interpolates_and_skips_empty(spark):
         [(1.0, None), (2.0, None), (3.0, None), (10.0, None), (None, None)], "a double, b double"
     )
     assert M.exact_medians(df, ["a", "b"]) == {"a": 2.5, "b": None}
-    assert M.exact_medians(df, ["a"], direct_limit=1, accuracy=100) == {"a": 2.5}
+    assert M.exact_medians(df, ["a"], accuracy=100) == {"a": 2.5}
 
 
 def test_median_stage_fills_and_drops_empty_columns(spark):

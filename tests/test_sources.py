@@ -55,3 +55,23 @@ def test_list_source_files(spark, sf001):
     assert "application_train.parquet" in files and files["application_train.parquet"] > 0
     with pytest.raises(FileNotFoundError):
         list_source_files(spark, sf001, pattern="*.nothing")
+
+
+def test_results_of_a_first_write_that_died_read_as_empty(spark, tmp_path):
+    from scoreflow.streaming import score_stream
+
+    (tmp_path / "results" / "_temporary").mkdir(parents=True)
+    for sink in ("results", "never_written"):
+        results = score_stream.read_results(spark, str(tmp_path / sink))
+        assert results.count() == 0 and set(score_stream.RESULT_COLUMNS) < set(results.columns)
+
+
+def test_whole_numbers_with_a_fraction_of_zero_and_nan_before_the_cast(spark, tmp_path):
+    from scoreflow.sources import csv_source, tables
+
+    (tmp_path / "t.csv").write_text("SK_ID_CURR,TARGET\n7.0,0.5\n8,NaN\n9.5,1\n")
+    schema = tables.SCHEMAS["sample_submission"]
+    rows = csv_source.read_csv_table(spark, str(tmp_path / "t.csv"), schema).collect()
+    assert [tuple(r) for r in rows] == [(7, 0.5), (8, None), (None, 1.0)]
+    wrong = spark.createDataFrame([(float("nan"), 0.5), (3.0, 0.5)], "SK_ID_CURR double, TARGET double")
+    assert [r.SK_ID_CURR for r in tables.conform(wrong, schema).collect()] == [None, 3]
