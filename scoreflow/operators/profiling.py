@@ -247,41 +247,20 @@ def duplicate_summary(name: str, df: DataFrame, natural_key: tuple[str, ...] | N
     """Rows, distinct rows, repeated rows and natural-key values with differing rows.
 
     Grouping on all columns treats null as equal to null and NaN as equal
-    to NaN. The grouped distinct rows feed both results, so Spark reuses the
-    one shuffle.
+    to NaN. The distinct rows are counted per natural key, and all figures
+    come from those counts, so full rows are shuffled once.
     """
     distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    sizes = distinct.agg(
-        F.sum("_copies").cast("bigint").alias("rows"),
-        F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
-    ).select(
-        F.lit(name).alias("table_name"),
-        "rows",
-        "distinct_rows",
-        F.lit(None).cast("bigint").alias("conflicting_keys"),
-    )
-    if natural_key:
-        not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in natural_key])
-        conflicts = (
-            distinct.where(not_null)
-            .groupBy(*natural_key)
-            .agg(F.count(F.lit(1)).alias("_variants"))
-            .agg(F.count_if(F.col("_variants") > 1).cast("bigint").alias("conflicting_keys"))
-            .select(
-                F.lit(name).alias("table_name"),
-                F.lit(None).cast("bigint").alias("rows"),
-                F.lit(None).cast("bigint").alias("distinct_rows"),
-                "conflicting_keys",
-            )
-        )
-        sizes = sizes.unionByName(conflicts)
-    out = sizes.groupBy("table_name").agg(
-        F.max("rows").alias("rows"),
-        F.max("distinct_rows").alias("distinct_rows"),
-        F.max("conflicting_keys").alias("conflicting_keys"),
+    keys = natural_key or ()
+    per_key = distinct.groupBy(*keys).agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_variants"))
+    whole_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys], F.lit(True))
+    out = per_key.agg(
+        F.sum("_rows").alias("rows"),
+        F.sum("_variants").alias("distinct_rows"),
+        F.count_if(whole_key & (F.col("_variants") > 1)).alias("conflicting_keys"),
     )
     return out.select(
-        "table_name",
+        F.lit(name).alias("table_name"),
         F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce("distinct_rows", F.lit(0)).cast("bigint").alias("distinct_rows"),
         (F.coalesce("rows", F.lit(0)) - F.coalesce("distinct_rows", F.lit(0))).cast("bigint").alias("repeated_rows"),

@@ -12,9 +12,8 @@ read) are skipped by every statistic; a statistic with no value is null.
 first summarised per loan, the loan summaries are attached to the bureau
 rows, and those are rolled up per applicant like any other block.
 
-Six blocks give 231 named values per applicant. ``merge_blocks`` joins
-them onto the distinct applicant keys; the blocks keep the partitioning of
-their own aggregation, so the merge shuffles only the key column.
+Six blocks give 231 named values per applicant. ``merge_blocks`` stacks
+them, one struct each, and groups once by applicant.
 """
 
 from __future__ import annotations
@@ -287,19 +286,17 @@ def block_frames(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def merge_blocks(blocks: dict[str, DataFrame], specs: tuple[BlockSpec, ...] = BLOCKS) -> DataFrame:
     """One wide row per applicant present in any block.
 
-    The applicants are the distinct keys of all blocks (one narrow column
-    shuffled once). Each block comes out of its own ``groupBy`` already
-    hash-partitioned by the key, so left-joining the blocks onto the keys
-    moves no block data again; a chain of full outer joins would instead
-    re-shuffle its coalesced key at every step, and a union of
-    null-padded wide rows would shuffle every block at full width. A block
-    without a row for the applicant leaves all its names null, record
-    count included.
+    A block's values travel as one struct and the other blocks' as single
+    nulls, so every history table is read once and an applicant has at most
+    one row per block to group. A block without a row for the applicant
+    leaves all its names null, record count included.
     """
-    keys = reduce(DataFrame.unionAll, [blocks[s.prefix].select(KEY) for s in specs]).distinct()
-    merged = keys
-    for s in specs:
-        merged = merged.join(blocks[s.prefix].select(KEY, *s.value_names), KEY, "left")
+    stacked = reduce(
+        lambda a, b: a.unionByName(b, allowMissingColumns=True),
+        [blocks[s.prefix].select(KEY, F.struct(*s.value_names).alias(s.prefix)) for s in specs],
+    )
+    grouped = stacked.groupBy(KEY).agg(*[F.first(s.prefix, ignorenulls=True).alias(s.prefix) for s in specs])
+    merged = grouped.select(KEY, *[f"{s.prefix}.*" for s in specs])
     names = feature_names(specs)
     counts = {s.count_name for s in specs}
     return merged.selectExpr(

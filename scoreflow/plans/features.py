@@ -156,6 +156,21 @@ def stored_feature_tables(
     return spark.read.parquet(f"{run}/{TRAIN_FEATURES}"), spark.read.parquet(f"{run}/{TEST_FEATURES}")
 
 
+def scoring_feature_table(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The flat test feature table.
+
+    Scoring needs no training table: where no pair is stored yet, the test
+    table is built and stored alone.
+    """
+    base = dataset_dir(spark, raw_dir)
+    pair = store.latest_run(spark, base, FEATURE_RUNS, last_part="complete")
+    path = f"{pair}/{TEST_FEATURES}" if pair else store.latest_run(spark, base, TEST_FEATURES)
+    if path is None:
+        test = read_table(spark, raw_dir, "application_test")
+        path = store.write_parquet(enrich(test, history_features(spark, raw_dir)), base, TEST_FEATURES)
+    return spark.read.parquet(path)
+
+
 def as_feature_map(flat: DataFrame) -> DataFrame:
     """Application columns plus the ``features`` map, the published layout."""
     names = set(R.feature_names())
@@ -175,7 +190,7 @@ def build_feature_tables(spark: SparkSession, raw_dir: str, force_rebuild: bool
 
 def test_feature_table(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every test application with the 231 history values, as stored for scoring."""
-    return as_feature_map(stored_feature_tables(spark, raw_dir)[1])
+    return as_feature_map(scoring_feature_table(spark, raw_dir))
 
 
 def application_columns(name: str = "application_train") -> list[str]:

@@ -364,12 +364,15 @@ def feature_drift_train_vs_test(
         return clean.unpivot([], cols, "column", "value").withColumn("side", F.lit(side))
 
     both = long(train, "train").unionByName(long(test, "test"))
-    probs = F.array(*[F.lit(i / bins) for i in range(1, bins)])
-    bounds = (
-        both.where((F.col("side") == "train") & F.col("value").isNotNull())
-        .groupBy("column")
-        .agg(F.percentile_approx("value", probs, accuracy).alias("bounds"))
-    )
+    probs = [i / bins for i in range(1, bins)]
+    # All columns' bounds in one pass over the table as it is: no row is exploded or sorted for them.
+    found = train.agg(
+        *[
+            F.percentile_approx(F.expr(f"nanvl(CAST(`{c}` AS DOUBLE), CAST(NULL AS DOUBLE))"), probs, accuracy).alias(str(i))
+            for i, c in enumerate(cols)
+        ]
+    ).first()
+    bounds = spark.createDataFrame([(c, found[i]) for i, c in enumerate(cols)], "column string, bounds array<double>")
     # One row of (bins - 1) bounds per feature.
     binned = both.join(F.broadcast(bounds), "column", "left").withColumn(
         "bin",
