@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import argparse
 
-from scoreflow.plans import explain, features, quality, samples, scoring, training
+from scoreflow.plans import delivery, explain, features, history, monitoring, quality, samples, scoring, training
 from scoreflow.session import build_session
 from scoreflow.streaming import score_stream
 
@@ -68,6 +68,13 @@ JOBS = {
     "row_feature_attributions": explain.row_feature_attributions,
     "feature_attribution_ranking": explain.feature_attribution_ranking,
     "explainability_report": explain.explainability_report,
+    "bureau_status_transitions": history.bureau_status_transitions,
+    "history_at_previous_decision": history.history_at_previous_decision,
+    "import_csv_files": delivery.import_csv_files,
+    "redundant_feature_pairs": training.redundant_feature_pairs,
+    "score_distribution": monitoring.score_distribution,
+    "scoring_traffic_by_hour": monitoring.scoring_traffic_by_hour,
+    "test_score_reasons": monitoring.test_score_reasons,
 }
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from scoreflow.operators import learners as L
 from scoreflow.operators import requests as RQ
-from scoreflow.plans.features import stored_feature_tables
+from scoreflow.plans.features import scoring_feature_table
 from scoreflow.plans.training import (
     baseline_model_path,
     input_columns,
@@ -47,7 +47,7 @@ def score_test_applications(
     A ``model_path`` without a model is an error; without a path the baseline is used, trained if need be.
     """
     model = load_model(spark, model_path or baseline_model_path(spark, raw_dir))
-    test = stored_feature_tables(spark, raw_dir)[1]
+    test = scoring_feature_table(spark, raw_dir)
     template = None
     if use_template and store.path_exists(spark, table_path(raw_dir, "sample_submission")):
         template = read_table(spark, raw_dir, "sample_submission")

@@ -21,6 +21,7 @@ from pyspark.util import inheritable_thread_target
 
 from scoreflow.operators import learners as L
 from scoreflow.operators import sampling as S
+from scoreflow.operators.correlation import correlated_pairs
 from scoreflow.plans.features import training_feature_table
 from scoreflow.plans.samples import (
     COMPARE_ROWS,
@@ -188,6 +189,14 @@ def model_input_schema(spark: SparkSession, raw_dir: str) -> DataFrame:
     return model_schema(spark, baseline_model_path(spark, raw_dir))
 
 
+def redundant_feature_pairs(
+    spark: SparkSession, raw_dir: str, least_rows: int = 30, least_correlation: float = 0.95
+) -> DataFrame:
+    """Pairs of the baseline's inputs that carry nearly the same information in the training feature table."""
+    inputs = input_columns(load_model(spark, baseline_model_path(spark, raw_dir)))
+    return correlated_pairs(training_feature_table(spark, raw_dir), inputs, least_rows, least_correlation)
+
+
 def compare_models_run(
     spark: SparkSession,
     raw_dir: str,

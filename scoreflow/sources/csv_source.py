@@ -5,7 +5,8 @@ type is guessed from a sample; the usual missing-value tokens become null,
 and each declared column is then converted with ``try_cast`` (a value that
 does not convert becomes null instead of failing the read). Bad bytes are
 replaced under UTF-8; other encodings (for example ISO-8859-1) are an
-option. Quoted fields use the doubled-quote escape.
+option. Quoted fields use the doubled-quote escape and may hold line breaks,
+so one task reads a file: deliver large tables as several files.
 """
 
 from __future__ import annotations
@@ -48,7 +49,8 @@ def read_csv_text(
         spark.read.option("header", "true")
         .option("inferSchema", "false")
         .option("escape", '"')
-        .option("multiLine", "false")
+        .option("multiLine", "true")
+        .option("lineSep", "\n")  # declared, so that line breaks inside quotes stay as they are
         .option("encoding", encoding)
         .csv(path)
     )

@@ -109,10 +109,13 @@ def run_scoring_stream(
     return writer.start()
 
 
-def score_request_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Score the scoring-request table as a stream and return the keyed results."""
+def score_request_stream(spark: SparkSession, raw_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score the scoring-request table as a stream and return the keyed results.
+
+    A ``model_path`` without a model is an error; without a path the baseline is used, trained if need be.
+    """
     base = dataset_dir(spark, raw_dir)
-    model_path = baseline_model_path(spark, raw_dir)
+    model_path = model_path or baseline_model_path(spark, raw_dir)
     # Results belong to one model run: a retrained model starts its own stream.
     run = f"{base}/streams/scored_requests/{model_path.split('/')[-2]}"
     sink, checkpoint = f"{run}/results", f"{run}/checkpoint"
