@@ -64,6 +64,7 @@ JOBS = {
     "score_request_responses": scoring.score_request_responses,
     "score_request_stream": score_stream.score_request_stream,
     "select_explainer_model": explain.select_explainer_model,
+    "best_compared_explainer": explain.best_compared_explainer,
     "fit_explainer_model": explain.fit_explainer_model,
     "row_feature_attributions": explain.row_feature_attributions,
     "feature_attribution_ranking": explain.feature_attribution_ranking,

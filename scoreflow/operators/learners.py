@@ -13,7 +13,7 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -91,7 +91,7 @@ def fit_model(
     return Pipeline(stages=stages).fit(train)
 
 
-def positive_probability(model: PipelineModel, df: DataFrame, out: str = "probability_1") -> DataFrame:
+def positive_probability(model: Transformer, df: DataFrame, out: str = "probability_1") -> DataFrame:
     """``df`` scored by ``model`` with the class-1 probability in ``out``."""
     scored = model.transform(df)
     return scored.withColumn(out, vector_to_array("probability")[1])
@@ -121,47 +121,54 @@ class FoldResult:
 @dataclass
 class CrossValidation:
     folds: list[FoldResult]
-    predictions: DataFrame  # fold, key, label, probability_1 of every held-out row
+    predictions: DataFrame  # fold, key, label, probability_1 of every held-out row, cached
 
 
-def cross_validate(
-    data: DataFrame,
-    numeric: list[str],
-    preset: Preset,
-    label: str,
-    key: str,
-    k: int,
-    parallelism: int = 3,
-    pre_stages: list | None = None,
-    passthrough: list[str] | None = None,
-    min_bins: int = 0,
-) -> CrossValidation:
-    """Refit medians and model on k-1 folds, score the held-out fold, exact AUC per fold.
+def prepare_folds(
+    data: DataFrame, numeric: list[str], label: str, key: str, k: int, parallelism: int = 3
+) -> list[DataFrame]:
+    """Per held-out fold: all rows' input vectors, gaps filled with the medians of the other folds.
 
-    ``data`` carries a ``fold`` column in 0..k-1.
+    ``data`` carries a ``fold`` column in 0..k-1. The frames are cached, so
+    that all learners compared on the same folds share them.
     """
+    if not numeric:
+        raise ValueError("no numeric feature to train on")
+
+    def run(fold: int) -> DataFrame:
+        medians = MedianAssembler(inputCols=numeric, outputCol="features").fit(data.where(F.col("fold") != fold))
+        return medians.transform(data).select("fold", key, label, "features").persist()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(inheritable_thread_target(data.sparkSession)(run), range(k)))
+
+
+def cross_validate(
+    prepared: list[DataFrame], preset: Preset, label: str, key: str, parallelism: int = 3
+) -> CrossValidation:
+    """Fit on all folds but one, score the one held out, exact AUC per fold; ``prepared`` is from ``prepare_folds``."""
+    k = len(prepared)
     sizes = {
         r.fold: (int(r.n), int(r.pos))
-        for r in data.groupBy("fold").agg(
+        for r in prepared[0].groupBy("fold").agg(
             F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1).alias("pos")
         ).collect()
     }
     total = sum(n for n, _ in sizes.values())
 
     def run(fold: int) -> DataFrame:
-        model = fit_model(
-            data.where(F.col("fold") != fold), numeric, preset, label, pre_stages, passthrough, min_bins
-        )
-        held = data.where(F.col("fold") == fold)
+        model = preset.classifier(label).fit(prepared[fold].where(F.col("fold") != fold))
+        held = prepared[fold].where(F.col("fold") == fold)
         return positive_probability(model, held).select(
             F.lit(fold).alias("fold"), key, label, "probability_1"
         )
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        scored = list(pool.map(inheritable_thread_target(data.sparkSession)(run), range(k)))
+        scored = list(pool.map(inheritable_thread_target(prepared[0].sparkSession)(run), range(k)))
     union = scored[0]
     for s in scored[1:]:
         union = union.unionByName(s)
+    union = union.persist()  # scored once for the AUC and for whoever stores the predictions
     aucs = {r.fold: r.auc for r in exact_auc(union, ["fold"], "probability_1", label).collect()}
     folds = [
         FoldResult(

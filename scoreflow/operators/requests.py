@@ -99,7 +99,7 @@ def input_frame(records: DataFrame, features: list[str], keep: tuple[str, ...] =
 
     Each payload value is parsed once (``transform_values``); inputs are then
     plain map lookups. ``error`` names the first input, in model order,
-    whose value is invalid.
+    whose value is invalid, or says ``payload`` if that is no JSON object.
     """
     parsed = records.withColumn(
         "_parsed",
@@ -112,9 +112,8 @@ def input_frame(records: DataFrame, features: list[str], keep: tuple[str, ...] =
     exprs += [f"_parsed[{_literal(f)}].value AS `{f}`" for f in features]
     if features:
         names = ", ".join(_literal(f) for f in features)
-        exprs.append(
-            f"try_element_at(filter(array({names}), f -> coalesce(_parsed[f].invalid, false)), 1) AS error"
-        )
+        invalid = f"try_element_at(filter(array({names}), f -> coalesce(_parsed[f].invalid, false)), 1)"
     else:
-        exprs.append("CAST(NULL AS STRING) AS error")
+        invalid = "CAST(NULL AS STRING)"
+    exprs.append(f"CASE WHEN payload IS NOT NULL AND fields IS NULL THEN 'payload' ELSE {invalid} END AS error")
     return parsed.selectExpr(*exprs)

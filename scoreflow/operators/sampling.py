@@ -13,7 +13,9 @@ a training sample is independent of how that sample was drawn.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from scoreflow.functions.ranking import running_sum_below
@@ -97,21 +99,43 @@ def stratified_sample(
     counts = class_counts(df, label)
     if sum(counts.values()) <= n:
         return df
-    q = quotas(counts, n)
-    ranked = rank_in_class(df, key, label, seed, salt)
-    return ranked.where(F.col("_rank") <= _lookup(label, q, 0)).drop("_rank")
+    hashed, kept, split = hash_order(key, seed, salt), F.lit(False), []
+    for r in _last_hashes(df, quotas(counts, n), key, label, seed, salt):
+        in_class = _label_match(label, r[label])
+        if r["_fit"] == r["_copies"]:
+            kept = kept | (in_class & (hashed <= r["_hash"]))
+        else:  # the quota ends among rows that repeat one key
+            kept = kept | (in_class & (hashed < r["_hash"]))
+            split.append(df.where(in_class & (hashed == r["_hash"])).limit(r["_fit"]))
+    return reduce(DataFrame.unionByName, split, df.where(kept))
+
+
+def _last_hashes(df: DataFrame, quota: dict, key: str, label: str, seed: int, salt: str) -> list[Row]:
+    """Per class the hash at which its quota ends, with the rows of that hash and how many of them still fit.
+
+    Only keys and labels are ranked, so the other columns are never shuffled
+    to draw a sample; one row per class reaches the driver.
+    """
+    copies = df.groupBy(label, hash_order(key, seed, salt).alias("_hash")).agg(F.count(F.lit(1)).alias("_copies"))
+    ranked = running_sum_below(
+        copies, [label], ["_hash"], "_copies", F.substring("_hash", 1, BUCKET_HEX_DIGITS), "_before"
+    )
+    fit = _lookup(label, quota, 0) - F.col("_before")
+    return ranked.withColumn("_fit", fit).where((F.col("_fit") > 0) & (F.col("_fit") <= F.col("_copies"))).collect()
 
 
 def mark_holdout(
     df: DataFrame,
-    m: int,
+    m: int | None,
     seed: int = 42,
     key: str = "SK_ID_CURR",
     label: str = "TARGET",
     salt: str = "holdout",
     out: str = "explain",
 ) -> DataFrame:
-    """Add boolean ``out``: true for ``min(m, rows)`` class-proportional rows."""
+    """Add boolean ``out``: true for ``min(m, rows)`` class-proportional rows, for all if ``m`` is None."""
+    if m is None:
+        return df.withColumn(out, F.lit(True))
     q = quotas(class_counts(df, label), m)
     ranked = rank_in_class(df, key, label, seed, salt)
     return ranked.withColumn(out, F.col("_rank") <= _lookup(label, q, 0)).drop("_rank")

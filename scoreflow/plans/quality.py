@@ -14,6 +14,7 @@ from scoreflow.operators import rollup as R
 from scoreflow.plans.features import training_feature_table
 from scoreflow.session import dataset_dir
 from scoreflow.sources import store
+from scoreflow.sources.listing import list_source_files
 from scoreflow.sources.tables import (
     RAW_TABLES,
     read_stored,
@@ -23,6 +24,7 @@ from scoreflow.sources.tables import (
 
 LABEL = "TARGET"
 KEY = "SK_ID_CURR"
+TYPED_RUNS = "typed"
 
 # Natural key of each raw table (None: the table has no natural key).
 NATURAL_KEYS: dict[str, tuple[str, ...] | None] = {
@@ -140,7 +142,7 @@ def file_profiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per raw table: rows, columns, missing cells and ratio, and stored size in MiB."""
     frames = []
     for t in _present_tables(spark, raw_dir):
-        size_mb = store.total_size(spark, table_path(raw_dir, t)) / (1024.0 * 1024.0)
+        size_mb = list_source_files(spark, table_path(raw_dir, t)).agg(F.sum("size_mb")).first()[0]
         frames.append(
             Q.table_profile(t, read_stored(spark, raw_dir, t)).withColumn(
                 "file_size_mb", F.lit(round(size_mb, 6))
@@ -245,15 +247,18 @@ def history_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
 def ingest_raw_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Store a typed copy of every raw table (NaN as null) and report the counts.
 
-    Each copy is a new complete write; the previous copy stays readable until
-    the new one is committed. A table lacking its id column fails the job.
+    The copies form one folder laid out like the raw one, so every other job
+    takes it in the raw folder's place (see ``typed_folder``). An earlier
+    folder stays in use until the new one is complete. A table lacking its id
+    column fails the job.
     """
-    base = dataset_dir(spark, raw_dir)
+    run = store.new_run_path(dataset_dir(spark, raw_dir), TYPED_RUNS)
 
     def ingest(t: str) -> tuple:
         raw = read_stored(spark, raw_dir, t)
         typed = read_table(spark, raw_dir, t)
-        path = store.write_parquet(typed, base, f"typed/{t}")
+        path = table_path(run, t)
+        typed.write.parquet(path)
         copy = spark.read.parquet(path)
         doubles = [f.name for f in raw.schema.fields if f.dataType.typeName() in ("double", "float")]
         nan_expr = " + ".join(f"CAST(isnan(`{c}`) AS BIGINT)" for c in doubles) or "CAST(0 AS BIGINT)"
@@ -271,10 +276,22 @@ def ingest_raw_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
     # Tables are independent: their jobs share the cluster at once.
     with ThreadPoolExecutor(max_workers=4) as pool:
         frames = list(pool.map(inheritable_thread_target(spark)(ingest), _present_tables(spark, raw_dir)))
-    return spark.createDataFrame(
+    counts = spark.createDataFrame(
         frames,
         "table_name string, rows_read bigint, rows_written bigint, columns int, nan_cells bigint, null_cells_after bigint",
     )
+    counts.coalesce(1).write.parquet(f"{run}/counts")
+    return counts
+
+
+def typed_folder(spark: SparkSession, raw_dir: str) -> str:
+    """Folder of the latest complete typed copies of the tables in ``raw_dir``, stored first if there are none."""
+    find = lambda: store.latest_run(spark, dataset_dir(spark, raw_dir), TYPED_RUNS, last_part="counts")
+    found = find()
+    if found is None:
+        ingest_raw_tables(spark, raw_dir)
+        found = find()
+    return found
 
 
 def _feature_block(column: str) -> str:

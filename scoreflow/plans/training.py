@@ -111,10 +111,13 @@ def train_baseline_run(
     # The final fit does not depend on the folds, so it runs next to them.
     with ThreadPoolExecutor(max_workers=1) as pool:
         final = pool.submit(inheritable_thread_target(spark)(L.fit_model), train, numeric, preset, LABEL)
-        cv = L.cross_validate(cv_data, numeric, preset, LABEL, KEY, folds, parallelism)
+        prepared = L.prepare_folds(cv_data, numeric, LABEL, KEY, folds, parallelism)
+        cv = L.cross_validate(prepared, preset, LABEL, KEY, parallelism)
         model = final.result()
     results = cv.folds
     cv.predictions.write.parquet(f"{run}/heldout")
+    for cached in (cv.predictions, *prepared):
+        cached.unpersist()
     scores = [r.auc for r in results]
     mean, std = L.mean_std(scores)
 
@@ -217,10 +220,13 @@ def compare_models_run(
     numeric = _check_inputs(flat)
     run = store.new_run_path(base, COMPARISON_RUNS)
     data, rows_used = _sample_with_folds(spark, flat, rows, folds, seed, "sample", run, "rows")
+    prepared = L.prepare_folds(data, numeric, LABEL, KEY, folds, parallelism)
+
     def evaluate(preset: L.Preset) -> list:
         try:
-            per_fold = L.cross_validate(data, numeric, preset, LABEL, KEY, folds, parallelism).folds
-            scores = [r.auc for r in per_fold]
+            cv = L.cross_validate(prepared, preset, LABEL, KEY, parallelism)
+            cv.predictions.unpersist()
+            scores = [r.auc for r in cv.folds]
             mean, std = L.mean_std(scores)
             return [preset.name, "ok", None, rows_used, folds, scores, mean, std]
         except (ValueError, IllegalArgumentException) as err:  # settings the learner refuses; lost tasks stay failures
@@ -237,7 +243,8 @@ def compare_models_run(
     table = spark.createDataFrame(
         [tuple(r) + (ranks.get(r[0]), ranks.get(r[0]) == 1) for r in results], COMPARISON_SCHEMA
     )
-    data.unpersist()
+    for cached in (data, *prepared):
+        cached.unpersist()
     _write_table_csv(table, f"{run}/table")
     ranking = [r[0] for r in ok]
     report = spark.createDataFrame(
@@ -303,16 +310,14 @@ def heldout_predictions(spark: SparkSession, raw_dir: str) -> DataFrame:
 def calibration_by_decile(spark: SparkSession, raw_dir: str, bins: int = 10) -> DataFrame:
     """Mean predicted probability and observed default rate per predicted-probability decile.
 
-    Bins come from approximate quantiles of the held-out probabilities (one
-    row of bounds), so rows are binned without a global sort.
+    Bins come from approximate quantiles of the held-out probabilities, so
+    rows are binned without a global sort.
     """
     preds = heldout_predictions(spark, raw_dir)
     probs = [i / bins for i in range(1, bins)]
-    bounds = preds.agg(F.percentile_approx("probability_1", probs, 10000).alias("b"))
-    # One row of (bins - 1) bounds, attached to every prediction.
-    keyed = preds.withColumn("_one", F.lit(1))
-    binned = keyed.join(F.broadcast(bounds.withColumn("_one", F.lit(1))), "_one")
-    binned = binned.withColumn("decile", F.size(F.filter("b", lambda x: x < F.col("probability_1"))) + 1)
+    bounds = preds.agg(F.percentile_approx("probability_1", probs, 10000)).first()[0] or []
+    above = [F.when(F.col("probability_1") > b, 1).otherwise(0) for b in bounds]
+    binned = preds.withColumn("decile", sum(above, F.lit(1)))
     return binned.groupBy("decile").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg("probability_1").alias("mean_predicted"),

@@ -49,14 +49,6 @@ def list_children(spark: SparkSession, path: str) -> list[tuple[str, int, bool]]
     ]
 
 
-def total_size(spark: SparkSession, path: str) -> int:
-    """Bytes stored under ``path`` (a file or a folder)."""
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return 0
-    return int(fs.getContentSummary(hpath).getLength())
-
-
 def new_run_path(base: str, name: str) -> str:
     now = time.time_ns()
     stamp = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime(now // 10**9))}.{now % 10**9:09d}"

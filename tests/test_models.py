@@ -51,6 +51,13 @@ def test_missing_model_fails(spark, tmp_path):
         training.load_model(spark, str(tmp_path / "nothing"))
 
 
+@pytest.mark.parametrize("job", [scoring.score_test_applications, scoring.score_request_batch, score_stream.score_request_stream, training.model_schema])
+def test_serving_needs_the_named_model(spark, sf01, tmp_path, job):
+    place = {} if job is training.model_schema else {"raw_dir": sf01}
+    with pytest.raises(training.ModelMissingError):
+        job(spark, **place, model_path=str(tmp_path / "nothing"))
+
+
 def test_submission_by_key_and_reload(spark, sf01, trained):
     sub = scoring.score_test_applications(spark, sf01)
     template = spark.read.parquet(f"{sf01}/sample_submission.parquet")
@@ -67,7 +74,7 @@ def test_record_parsing(spark):
     # Made-up records for the test: features a and b, an unknown key z, a bad value.
     records = RQ.distinct_records(
         spark.createDataFrame(
-            [(1, 0, '{"b": 2, "z": 9}'), (1, 1, '{"a": "0.5"}'), (2, 0, '{"a": "x"}'), (2, 0, '{"a": "x"}'), (3, 0, '{"a": " NaN", "b": "nan"}')],
+            [(1, 0, '{"b": 2, "z": 9}'), (1, 1, '{"a": "0.5"}'), (2, 0, '{"a": "x"}'), (2, 0, '{"a": "x"}'), (3, 0, '{"a": " NaN", "b": "nan"}'), (4, 0, "a=1"), (5, 0, None)],
             "request_id bigint, record_no int, payload string",
         )
     )
@@ -76,6 +83,7 @@ def test_record_parsing(spark):
     assert frame[(1, 1)] == (0.5, None, None)
     assert frame[(2, 0)] == (None, None, "a")
     assert frame[(3, 0)] == (None, None, "a")
+    assert frame[(4, 0)] == (None, None, "payload") and frame[(5, 0)] == (None, None, None)
     features = spark.createDataFrame([("a",), ("b",)], "feature string")
     statuses = {(r.request_id, r.feature): r.status for r in RQ.feature_values(records, features).collect()}
     assert statuses[(1, "b")] == "ok" and statuses[(2, "a")] == "invalid" and statuses[(3, "b")] == "missing"
@@ -109,6 +117,7 @@ def test_comparison_ranks_presets(spark, sf01):
     assert ok[0].is_best and all(r.rows_used == 600 for r in table)
     choice = explain.select_explainer_model(spark, sf01, "auto").first()
     assert choice.source == "comparison" and choice.requested_model == ok[0].model
+    assert explain.best_compared_explainer(spark, sf01).first() == choice
     with pytest.raises(ValueError):
         explain.resolve_explainer(spark, sf01, "forest")
     assert explain.resolve_explainer(spark, sf01, " GBT_Subsampled ")["requested_model"] == "gbt_subsampled"
@@ -126,6 +135,10 @@ def test_attributions_are_additive(spark, sf01, monkeypatch):
         assert r.probability == pytest.approx(1 / (1 + math.exp(-r.log_odds)))
     ranking = explain.feature_attribution_ranking(spark, sf01).collect()
     assert sorted(r.rank for r in ranking) == list(range(1, len(ranking) + 1))
+    report = explain.explainability_report(spark, sf01).first()
+    assert report.top_features == [r.feature for r in sorted(ranking, key=lambda r: r.rank)[:10]]
+    assert (report.rows_explained, report.feature_count) == (60, len(ranking))
+    assert report.mean_expected_value == pytest.approx(rows[0].base_value)
 
 
 def test_calibration_deciles_cover_heldout_rows(spark, sf01, trained):

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
+import pandas as pd
 import pytest
 
 from scoreflow.functions.ranking import exact_auc
 from scoreflow.operators import profiling as Q
 from scoreflow.plans import quality as P
 from scoreflow.plans import quality_sql as S
+from scoreflow.plans.features import training_feature_table
 from tests.oracle import assert_same
 
 CASES = [
@@ -80,13 +84,37 @@ def test_duplicates_match_nan_and_null(spark):
 def test_data_quality_report_profiles_every_table(spark, sf001):
     got = {r.file_name: r for r in P.data_quality_report(spark, sf001).collect()}
     assert set(got) == set(P.RAW_TABLES)
-    assert all(r.file_size_mb > 0 for r in got.values())
+    for name, r in got.items():
+        path = f"{sf001}/{name}.parquet"
+        cells = pd.read_parquet(path).isna()
+        assert (r.rows_profiled, r.columns, r.missing_cells) == (*cells.shape, cells.sum().sum())
+        assert r.missing_ratio == pytest.approx(cells.mean().mean())
+        assert r.file_size_mb == pytest.approx(os.path.getsize(path) / 2**20, abs=1e-6)
 
 
 def test_ingest_keeps_rows_and_nulls_nan(spark, sf001):
     rows = {r.table_name: r for r in P.ingest_raw_tables(spark, sf001).collect()}
-    assert all(r.rows_read == r.rows_written for r in rows.values())
-    assert all(r.null_cells_after >= r.nan_cells for r in rows.values())
+    for name, r in rows.items():
+        cells = pd.read_parquet(f"{sf001}/{name}.parquet").isna()
+        assert (r.rows_read, r.rows_written, r.columns) == (len(cells), *cells.shape)
+        assert r.null_cells_after == cells.sum().sum() >= r.nan_cells
+
+
+def test_typed_copies_stand_in_for_the_raw_tables(spark, sf001):
+    typed = P.typed_folder(spark, sf001)
+    assert typed == P.typed_folder(spark, sf001) != sf001
+    for job in (P.history_coverage, P.referential_integrity_report, P.category_index_map):
+        assert sorted(job(spark, typed).collect(), key=str) == sorted(job(spark, sf001).collect(), key=str)
+
+
+def test_feature_table_catalog_and_missingness(spark, sf001):
+    flat = training_feature_table(spark, sf001)
+    catalog = P.feature_type_catalog(spark, sf001).orderBy("position").collect()
+    assert [r.column_name for r in catalog] == flat.columns
+    assert [r.column_name for r in catalog if r.role == "key"] == ["SK_ID_CURR"]
+    missing = flat.toPandas().isna().mean() * 100
+    got = {r.column: r.missing_percent for r in P.feature_table_missingness(spark, sf001).collect()}
+    assert got == pytest.approx(missing.to_dict())
 
 
 def test_feature_drift_is_small_and_non_negative(spark, sf01):

@@ -88,3 +88,12 @@ def test_approx_median_within_tolerance(spark, sf01):
         above = sum(v > a.median for v in vals)
         assert a.median in vals
         assert below <= 0.5 * n + 0.001 * n and above <= 0.5 * n + 0.001 * n
+
+
+def test_a_quota_that_ends_among_repeated_keys_is_met_exactly(spark):
+    rows = [(k // 7 if k % 5 else None, k % 2, k) for k in range(200)]
+    df = spark.createDataFrame(rows, "SK_ID_CURR bigint, TARGET int, row int")
+    for n in (1, 30, 77, 200, 300):
+        drawn = S.stratified_sample(df, n).collect()
+        assert len(drawn) == len({r.row for r in drawn}) == min(n, 200)
+        assert abs(sum(r.TARGET for r in drawn) - len(drawn) / 2) <= 0.5
