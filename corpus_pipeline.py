@@ -1,8 +1,8 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, mask, mix.
 
 Each stage takes the documents that the one before it kept and returns the
-columns of ``documents``; the last one adds how much of each document the mix
-takes. ``run`` stores every stage's result in the shared folder, so a lost
+columns of ``documents``; the last one returns the texts of the mix, block by
+block. ``run`` stores every stage's result in the shared folder, so a lost
 executor never reaches back further than one stage.
 """
 
@@ -44,9 +44,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with their words, their source's target, and the words that the mix takes of them."""
-    taken = mixing.taken_words(mixing.mixed_blocks(docs))
-    return docs.join(taken, "doc_id")
+    """The blocks of the mix: which text of which document stands where in each shard."""
+    return mixing.mixed_texts(mixing.mixed_blocks(docs))
 
 
 STAGES = [

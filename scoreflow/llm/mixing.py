@@ -6,6 +6,8 @@ every source's slots to the output shards, so the source counts of a shard
 are a multinomial draw (without replacement: over all shards each source
 gets exactly its share). A slot finds its block by the source's own
 permutation of block numbers, a new one for each pass over the source.
+Each document is then cut at the bounds of its blocks, and every piece goes
+to the slots of its block.
 """
 
 from __future__ import annotations
@@ -19,11 +21,18 @@ from scoreflow.llm.tables import dealt_out, read, stored
 
 _ROUNDS = 12
 _SLOTS_A_ROW = 1 << 13
+_WORD, _SPACE = r"[^\x20\x09-\x0D]++", r"[\x20\x09-\x0D]*+"
 
 
 def word_count(text: Column) -> Column:
     """Runs of characters other than ASCII white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
+    return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("bigint")
+
+
+def cut(text: Column, first: Column, words: int) -> Column:
+    """``text`` in pieces of ``words`` words, the first one of ``first``; put together they are the text again."""
+    head = F.concat(F.lit(f"^{_SPACE}(?:{_WORD}{_SPACE}){{1,"), first.cast("string"), F.lit("}+"))
+    return F.regexp_extract_all(text, F.concat(head, F.lit(f"|(?:{_WORD}{_SPACE}){{1,{words}}}+")), F.lit(0))
 
 
 def permuted(index: Column, n: Column, *key: Column) -> Column:
@@ -67,31 +76,29 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, l
     )
 
 
-def laid_out(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
-    """(id, source, size, bucket, row, start): where each document begins in its source's row of words.
+def laid_out(rows: DataFrame) -> DataFrame:
+    """(row, id, source, size, start): where each document begins in its source's row of words.
 
-    Sources are dealt into buckets by a hash of the id, about as many as a
-    bucket has rows, so that a source of any size is summed up in parts.
+    Sources are dealt into buckets by a hash of the id (without one, of the
+    text), about as many as a bucket has rows, so that a source of any size is
+    summed up in parts.
     """
-    sized = stored(
-        docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(source_col).cast("string").alias("source"), word_count(F.col(text_col)).alias("size")),
-        "sizes",
+    buckets = max(1, math.isqrt(rows.count()))
+    sized = rows.select("row", "id", "source", "size", "print").withColumn(
+        "bucket", F.pmod(F.xxhash64(F.coalesce("id", "print")), F.lit(buckets))
     )
-    buckets = max(1, math.isqrt(sized.count()))
-    rows = sized.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)))
-    sums = rows.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
+    sums = sized.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(
         F.struct("source", "bucket").alias("part"), F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("offset")
     )
-    within = Window.partitionBy("source", "bucket").orderBy("id", "size")
+    within = Window.partitionBy("source", "bucket").orderBy("id", "size", "print", "row")
     local = F.coalesce(F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return (
-        rows.withColumn("row", F.row_number().over(within))
-        .withColumn("local", local)
+        sized.withColumn("local", local)
         .withColumn("part", F.struct("source", "bucket"))
         .join(offsets, "part")
-        .select("id", "source", "size", "bucket", "row", (F.col("local") + F.col("offset")).alias("start"))
+        .select("row", "id", "source", "size", (F.col("local") + F.col("offset")).alias("start"))
     )
 
 
@@ -107,19 +114,33 @@ def mixed_blocks(
     shard_blocks: int = 4096,
     seed: int = 42,
 ) -> DataFrame:
-    """Which words of which document fill each block of the mix.
+    """The text of each block of the mix, document by document.
 
     One row for every piece of a document in a block that the mix takes:
     ``shard`` and ``slot`` of the block in the mix, ``place`` and ``block`` of
-    the block in its source, ``id``, ``first_word`` (from 0) and ``words``;
-    and one row with a null ``shard`` for every piece left out, so that each
-    document occurs. ``size``, ``source_size`` and ``target`` repeat the figures
-    of the document and its source; (``place``, ``bucket``, ``row``) names the
-    row of ``docs``. A block is taken at most ``limit`` times, rounded up. Null
-    and empty texts have no words and are never taken; a null source is one of
-    its own; the same rows and seed give the same mix; no rows give no mix.
+    the block in its source, ``at`` (from 0) for the piece's first word in the
+    block, ``id``, ``first_word`` (from 0) and ``words`` for its words in the
+    document, and ``text``, which keeps the white space around them; and one
+    row with a null ``shard`` for every piece left out, so that each document
+    occurs. ``size``, ``source_size`` and ``target`` repeat the figures of the
+    document and its source; ``row`` tells rows of ``docs`` apart, whatever
+    their ids. A block is taken at most ``limit`` times, rounded up. Null and
+    empty texts have no words and are never taken; a null source is one of its
+    own; the same rows and seed give the same mix; no rows give no mix.
     """
-    laid = stored(laid_out(docs, id_col, text_col, source_col), "laid-out")
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    keyed = stored(
+        docs.select(
+            F.monotonically_increasing_id().alias("row"),
+            F.col(id_col).cast("bigint").alias("id"),
+            F.col(source_col).cast("string").alias("source"),
+            word_count(text).alias("size"),
+            F.xxhash64(text).alias("print"),
+            text.alias("text"),
+        ),
+        "rows",
+    )
+    laid = stored(laid_out(keyed), "laid-out")
     sizes = laid.groupBy("source").agg(F.sum("size").alias("source_size"))
     plan = source_targets(sizes, weights, share, limit)
     blocks = F.ceil(F.col("source_size") / block_words)
@@ -136,24 +157,42 @@ def mixed_blocks(
     dealt = parts.withColumn("turn", F.explode(turns))
     slot = permuted(F.col("slots_before") + F.col("turn"), F.col("all_slots"), F.lit(seed))
     block = permuted(F.col("turn") % F.col("blocks"), F.col("blocks"), F.lit(seed), F.col("place"), F.floor(F.col("turn") / F.col("blocks")))
-    dealt = dealt.select("place", block.alias("block"), slot.alias("slot")).withColumn("shard", F.floor(F.col("slot") / shard_blocks))
+    dealt = dealt.select("place", block.alias("block"), slot.alias("slot")).groupBy("place", "block").agg(F.collect_list("slot").alias("slots"))
     last = F.greatest(F.col("start"), F.col("start") + F.col("size") - 1)
     spread = F.sequence(F.floor(F.col("start") / block_words), F.floor(last / block_words))
     figures = plan.select(F.col("source").alias("of"), "place", "source_size", "target")
     pieces = laid.join(figures, F.col("source").eqNullSafe(F.col("of"))).withColumn("block", F.explode(spread))
     begin = F.greatest(F.col("start"), F.col("block") * block_words)
     end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
-    return pieces.withColumn("first_word", begin - F.col("start")).withColumn("words", end - begin).join(
-        dealt.hint("merge"), ["place", "block"], "left"  # made from a few rows, it looks small enough to broadcast
-    ).select(
-        "shard", "slot", "place", "block", "id", "first_word", "words", "size", "source_size", "target", "bucket", "row"
+    piece = F.struct("block", (begin - F.col("block") * block_words).alias("at"), (begin - F.col("start")).alias("first_word"), (end - begin).alias("words"), "slots")
+    # Collected per document, so that the texts themselves are shuffled only once.
+    placed = (
+        pieces.join(dealt.hint("merge"), ["place", "block"], "left")  # made from a few rows, it looks small enough to broadcast
+        .groupBy("row", "place", "size", "source_size", "target")
+        .agg(F.array_sort(F.collect_list(piece)).alias("pieces"))
     )
+    texts = cut(F.col("text"), block_words - F.col("pieces")[0]["at"], block_words)
+    return (
+        keyed.select("row", "id", "text")
+        .join(placed, "row")
+        .select("row", "id", "place", "size", "source_size", "target", F.inline(F.arrays_zip("pieces", texts)).alias("piece", "text"))
+        .select("*", F.explode_outer("piece.slots").alias("slot"))
+        .select(
+            F.floor(F.col("slot") / shard_blocks).alias("shard"), "slot", "place", "piece.block", "piece.at", "id", "piece.first_word",
+            "piece.words", F.coalesce("text", F.lit("")).alias("text"), "size", "source_size", "target", "row",
+        )
+    )
+
+
+def mixed_texts(blocks: DataFrame) -> DataFrame:
+    """(shard, slot, at, doc_id, text): the mix itself; a slot's texts in the order of ``at`` fill its block."""
+    return blocks.where("slot IS NOT NULL").select("shard", "slot", "at", F.col("id").alias("doc_id"), "text")
 
 
 def taken_words(blocks: DataFrame) -> DataFrame:
-    """Per document of ``mixed_blocks``: its words and its source's, the target, and the words taken."""
-    return blocks.groupBy("place", "bucket", "row", F.col("id").alias("doc_id"), "size", "source_size", "target").agg(
-        F.coalesce(F.sum(F.when(F.col("slot").isNotNull(), F.col("words"))), F.lit(0)).alias("taken")
+    """Per document of ``mixed_blocks``: its words and its source's, the target, and the words that the mix has of it."""
+    return blocks.groupBy("row", F.col("id").alias("doc_id"), "size", "source_size", "target").agg(
+        F.coalesce(F.sum(F.when(F.col("slot").isNotNull(), word_count(F.col("text")))), F.lit(0)).alias("taken")
     ).select("doc_id", "size", "source_size", "target", "taken")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import corpus_pipeline
 from scoreflow.llm import mixing, pii, toxicity
 
 
@@ -62,6 +63,34 @@ def test_mix_keeps_targets_limits_and_block_sizes(docs, no_docs, texts):
     assert mixing.mixed_blocks(no_docs).count() == 0
 
 
+def test_mix_holds_the_words_of_its_blocks(spark, docs, texts):
+    rows = mixing.mixed_blocks(docs, block_words=8, shard_blocks=50)
+    words = {i: (t or "").split() for i, t in texts}
+    whole: dict[int, dict[int, str]] = {}
+    for r in rows.collect():
+        assert r.text.split() == words[r.id][r.first_word : r.first_word + r.words]
+        whole.setdefault(r.id, {})[r.first_word] = r.text
+    assert all("".join(t for _, t in sorted(whole[i].items())) == (t or "") for i, t in texts if words[i])
+    filled: dict[int, list] = {}
+    for r in mixing.mixed_texts(rows).collect():
+        assert r.shard == r.slot // 50
+        filled.setdefault(r.slot, []).append((r.at, len(r.text.split())))
+    for parts in filled.values():
+        parts.sort()
+        assert [at for at, _ in parts] == [sum(n for _, n in parts[:k]) for k in range(len(parts))]
+    assert sorted(filled) == list(range(len(filled)))
+
+
+def test_sources_reach_their_weights_in_the_pipelines_last_stage(spark):
+    rows = [(k, f"w{k} " * 100, "ab"[k % 4 == 0]) for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    mix = corpus_pipeline.mix_sources(spark, docs, "")
+    words = {"a": 0, "b": 0}
+    for r in mix.collect():
+        words["ab"[r.doc_id % 4 == 0]] += len(r.text.split())
+    assert abs(words["a"] - 45000) <= 64 and abs(words["b"] - 15000) <= 64  # 3 to 1, half as much again in all
+
+
 def test_permutation_hits_every_index_once(spark):
     n = 1000
     table = spark.range(n).select(mixing.permuted(mixing.F.col("id"), mixing.F.lit(n), mixing.F.lit(1)).alias("to"))
