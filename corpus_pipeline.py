@@ -24,10 +24,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
-    groups = simhash_dedup.near_duplicates(docs, shingle_words=3, max_bits=3)
-    dropped = stored(groups.where("doc_id != component_id").select("doc_id"), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of every group of near-duplicates: that of the smallest id, or any if none has an id."""
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    found = simhash_dedup.near_duplicates(numbered, id_col="_row", shingle_words=3, max_bits=3)
+    groups = found.select(F.col("doc_id").alias("_row"), "component_id").join(numbered.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = groups.groupBy("component_id").agg(first["_row"].alias("_row")).select("_row")
+    dropped = stored(numbered.select("_row").join(kept, "_row", "left_anti"), "dropped")
+    return numbered.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

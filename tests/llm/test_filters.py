@@ -91,6 +91,18 @@ def test_sources_reach_their_weights_in_the_pipelines_last_stage(spark):
     assert abs(words["a"] - 45000) <= 64 and abs(words["b"] - 15000) <= 64  # 3 to 1, half as much again in all
 
 
+def test_repeated_rows_and_null_ids_pass_once_into_the_mix(spark):
+    first, second, third = (" ".join(f"{c}{k}" for k in range(200)) for c in "xyz")
+    rows = [(5, first, "a")] * 3 + [(None, first, "a"), (None, second, "a"), (None, second, "a"), (5, third, "a"), (4, third, "a")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert {tuple(r) for r in kept.collect()} == {(5, first, "a"), (None, second, "a"), (4, third, "a")} and kept.count() == 3
+    taken = mixing.taken_words(mixing.mixed_blocks(docs)).collect()
+    assert len(taken) == len(rows) and abs(sum(r.taken for r in taken) - 1.5 * 200 * len(rows)) <= 64
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert sum(len(r.text.split()) for r in mixed) == sum(r.taken for r in taken) and None in {r.doc_id for r in mixed}
+
+
 def test_permutation_hits_every_index_once(spark):
     n = 1000
     table = spark.range(n).select(mixing.permuted(mixing.F.col("id"), mixing.F.lit(n), mixing.F.lit(1)).alias("to"))
