@@ -72,7 +72,13 @@ def _parts(text: Column, kind: Kind) -> tuple[Column, Column]:
     return F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), F.split(text, kind.pattern, -1)
 
 
-def _scored(match: Column, before: Column, after: Column, kind: Kind) -> Column:
+def _scored(k: Column, kind: Kind) -> Column:
+    """The score of match ``k`` of ``found``, null if it isn't confirmed; other matches count as text around it."""
+    match, text = F.get("found", k), lambda part, at: F.coalesce(F.get(part, at), F.lit(""))
+    # A match has two characters at least, so that many pieces are sure to hold all that is near.
+    reach = _NEAR // 2
+    before = F.array_join(F.transform(F.sequence(k - reach, k), lambda j: F.concat(text("found", j - 1), text("pieces", j))), "")
+    after = F.array_join(F.transform(F.sequence(k + 1, k + 1 + reach), lambda j: F.concat(text("pieces", j), text("found", j))), "")
     near = F.lower(F.concat_ws(" ", F.right(before, F.lit(_NEAR)), F.left(after, F.lit(_NEAR))))
     return F.when(kind.confirms(match), F.least(F.lit(1.0), kind.score + F.when(near.rlike(kind.context), _NEARBY).otherwise(0.0)))
 
@@ -93,7 +99,7 @@ def _spans(kind: Kind, order: int) -> Column:
             F.lit(order).alias("kind_order"),
             end.alias("end"),
             F.lit(kind.name).alias("kind"),
-            _scored(match, before, F.get(pieces, k + 1), kind).alias("score"),
+            _scored(k, kind).alias("score"),
         )
         return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
 
@@ -122,8 +128,7 @@ def _masked(kind: Kind) -> Column:
 
     def after(piece: Column, k: Column) -> Column:
         match = F.get("found", k)
-        score = _scored(match, piece, F.get("pieces", k + 1), kind)
-        confirmed = score >= (0.0 if kind.base else THRESHOLD)
+        confirmed = _scored(k, kind) >= (0.0 if kind.base else THRESHOLD)
         return F.concat(piece, F.when(match.isNull(), "").when(confirmed, f"<{kind.name.upper()}>").otherwise(match))
 
     return F.array_join(F.transform("pieces", after), "")

@@ -45,6 +45,15 @@ def test_personal_data_is_confirmed_found_and_masked(spark):
     assert masked[2] == ("<CARD> or 4111 1111 1111 1112", "kept") and masked[3][0] == "<PHONE>." and masked[8][0] is None
 
 
+def test_context_words_reach_past_neighbouring_numbers(spark):
+    # Made up for the test.
+    texts = ["phone: 555-123-4567, 555-123-4568", "555-123-4567, 555-123-4568 (fax)", "555-123-4567, 555-123-4568" + " " * 40 + "fax"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.id: [s.start for s in r.spans] for r in pii.find_personal_data(docs).collect()} == {0: [7, 21], 1: [0, 14], 2: []}
+    masked = {r.doc_id: r.text for r in pii.mask_personal_data(docs).collect()}
+    assert masked == {0: "phone: <LOCAL_PHONE>, <LOCAL_PHONE>", 1: "<LOCAL_PHONE>, <LOCAL_PHONE> (fax)", 2: texts[2]}
+
+
 def test_mix_keeps_targets_limits_and_block_sizes(docs, no_docs, texts):
     blocks = mixing.mixed_blocks(docs, block_words=8, shard_blocks=50).collect()
     filled: dict[int, int] = {}
