@@ -49,11 +49,31 @@ def judge(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return met.where(F.startswith("path", "rule_path")).groupBy("url").agg(best.alias("best")).select("url", "best.rule", "best.told")
 
 
+def _without_dots(path: Column) -> Column:
+    """A path from the root on, with its ``.`` and ``..`` parts carried out."""
+
+    def step(parts: Column, part: Column) -> Column:
+        up = F.slice(parts, F.lit(1), F.greatest(F.size(parts) - 1, F.lit(1)))
+        return F.when(part == "..", up).when(part == ".", parts).otherwise(F.array_append(parts, part))
+
+    parts = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), step)
+    return F.concat(F.array_join(parts, "/"), F.when(path.rlike(r"/\.\.?$"), "/").otherwise(""))
+
+
 def _absolute(link: Column, url: Column) -> Column:
-    """A link as a full url; one that starts with a slash belongs to the page's own host."""
+    """A link as a full url, read from the page's own ``url``; null if that has no host."""
     site = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
     scheme = F.regexp_extract(url, r"(?s)^(.*?:)//", 1)
-    return F.when(link.contains("://"), link).when(link.startswith("//"), F.concat(scheme, link)).when(link.startswith("/"), F.concat(site, link))
+    path, behind = F.regexp_extract(link, r"(?s)^([^?#]*)", 1), F.regexp_extract(link, r"(?s)^[^?#]*(.*)$", 1)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path_of(url), r"(?s)^/(.*/)", 1))
+    query = F.when(link.startswith("#"), F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1)).otherwise("")
+    return (
+        F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+        .when(site == "", F.lit(None))
+        .when(link.startswith("//"), F.concat(scheme, link))
+        .when(path == "", F.concat(site, path_of(url), query, link))
+        .otherwise(F.concat(site, _without_dots(F.when(path.startswith("/"), path).otherwise(F.concat(folder, path))), behind))
+    )
 
 
 def alias_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -54,6 +54,20 @@ def test_rules_aliases_and_precedence(spark):
     }
 
 
+def test_links_are_read_from_their_page(spark):
+    links = {
+        "page.html": "http://h.org/a/b/page.html", "../x": "http://h.org/a/x", "../../../x/.": "http://h.org/x/", "?id=1": "http://h.org/a/b/c?id=1",
+        "./y?to=http://z.org/../": "http://h.org/a/b/y?to=http://z.org/../", "/r/../s": "http://h.org/s", "//i.org/t": "http://i.org/t", "https://i.org": "https://i.org",
+        "#top": "http://h.org/a/b/c?q#top",
+    }
+    html = '<link rel="canonical" href="{}">'
+    pages = spark.createDataFrame([("http://h.org/a/b/c?q#f", html.format(k)) for k in links] + [("http://k.org", html.format("z"))], "url string, html string")
+    assert sorted(r.v for r in url_rules.alias_links(pages).collect()) == sorted([*links.values(), "http://k.org/z"])
+    rules = spark.createDataFrame([("h.org", "/a/x", "block")], "rule_host string, rule_path string, told string")
+    page = pages.where("html LIKE '%../x\"%'").selectExpr("1 AS page_id", "*")
+    assert [r.verdict for r in url_rules.filter_urls(page, rules, url_rules.alias_links(page)).collect()] == ["block"]
+
+
 def test_main_text_without_templates(spark):
     promo = "<div class=box><div>Read our magazine</div><div>today</div></div>"
     rows = [(k, "http://h.org/", PAGE.format(k) + promo + "</article><footer>f</footer>", 0) for k in range(12)]
