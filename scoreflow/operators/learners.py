@@ -1,10 +1,8 @@
 """Boosted-tree presets, the scoring pipeline, and fold-wise cross-validation.
 
 A model is a two-stage ``PipelineModel``: ``MedianAssembler`` (fitted
-medians and the ordered input columns) followed by a binary log-loss
-``GBTClassifier``. Fold fits run on concurrent threads of the driver, the
-same way MLlib's ``CrossValidator(parallelism=...)`` does, so the cluster
-works on several folds at once while each tree level waits on its job.
+medians and the ordered input columns) followed by boosted trees for binary
+log-loss. Fold fits grow side by side in the same Spark jobs.
 """
 
 from __future__ import annotations
@@ -13,15 +11,17 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 from scoreflow.functions.ranking import exact_auc
+from scoreflow.operators.histogram_trees import Growth, boost
 from scoreflow.operators.medians import MedianAssembler, MedianAssemblerModel
+from scoreflow.operators.tree_model import TreesModel
 
 
 @dataclass(frozen=True)
@@ -31,29 +31,26 @@ class Preset:
     name: str
     max_iter: int
     max_depth: int
-    max_bins: int = 32
+    max_bins: int = 64
     subsampling_rate: float = 1.0
-    feature_subset: str = "all"
+    feature_share: float = 1.0
     step_size: float = 0.05
     seed: int = 42
+    max_leaves: int | None = None  # instead of a depth: the leaf with the largest gain is split next
 
     def with_rounds(self, rounds: int) -> "Preset":
         return replace(self, max_iter=rounds)
 
-    def classifier(self, label: str, features: str = "features", min_bins: int = 0) -> GBTClassifier:
-        return GBTClassifier(
-            labelCol=label,
-            featuresCol=features,
-            lossType="logistic",
-            maxIter=self.max_iter,
-            maxDepth=self.max_depth,
-            maxBins=max(self.max_bins, min_bins),
-            stepSize=self.step_size,
-            subsamplingRate=self.subsampling_rate,
-            featureSubsetStrategy=self.feature_subset,
+    def growth(self) -> Growth:
+        return Growth(
+            rounds=self.max_iter,
+            depth=None if self.max_leaves else self.max_depth,
+            leaves=self.max_leaves,
+            bins=self.max_bins,
+            rate=self.step_size,
+            row_share=self.subsampling_rate,
+            feature_share=self.feature_share,
             seed=self.seed,
-            cacheNodeIds=False,
-            checkpointInterval=10,
         )
 
 
@@ -62,33 +59,35 @@ BASELINE = Preset("gbt_hist", max_iter=150, max_depth=5, max_bins=64)
 # The three compared learners.
 COMPARED = (
     Preset("gbt_hist", max_iter=120, max_depth=5, max_bins=64),
-    Preset("gbt_subsampled", max_iter=200, max_depth=5, subsampling_rate=0.8, feature_subset="0.8"),
+    Preset("gbt_subsampled", max_iter=200, max_depth=5, subsampling_rate=0.8, feature_share=0.8),
     Preset("gbt_deep", max_iter=200, max_depth=6),
 )
 # Learners the explanation jobs may fit.
 EXPLAINERS = {
     "gbt_deep": Preset("gbt_deep", max_iter=250, max_depth=6),
-    "gbt_subsampled": Preset("gbt_subsampled", max_iter=250, max_depth=5, subsampling_rate=0.8, feature_subset="0.8"),
+    "gbt_subsampled": Preset("gbt_subsampled", max_iter=250, max_depth=5, subsampling_rate=0.8, feature_share=0.8, max_leaves=31),
 }
 
 
-def fit_model(
-    train: DataFrame,
-    numeric: list[str],
-    preset: Preset,
-    label: str,
-    pre_stages: list | None = None,
-    passthrough: list[str] | None = None,
-    min_bins: int = 0,
-) -> PipelineModel:
-    """Fit [pre-stages, median imputation + assembly, boosted trees] on ``train``."""
-    if not numeric and not passthrough:
+def _to_fit(df: DataFrame, label: str, held: Column) -> DataFrame:
+    return df.select(vector_to_array("features").alias("x"), F.col(label).cast("int").alias("y"), held.alias("held"))
+
+
+def fit_model(train: DataFrame, numeric: list[str], preset: Preset, label: str) -> PipelineModel:
+    """Fit median imputation and boosted trees on ``train``."""
+    if not numeric:
         raise ValueError("no numeric feature to train on")
-    stages = list(pre_stages or []) + [
-        MedianAssembler(inputCols=numeric, outputCol="features", passthroughCols=list(passthrough or [])),
-        preset.classifier(label, "features", min_bins),
-    ]
-    return Pipeline(stages=stages).fit(train)
+    medians = MedianAssembler(inputCols=numeric, outputCol="features").fit(train)
+    fitted = boost([(_to_fit(medians.transform(train), label, F.lit(False)), preset.growth())])
+    return PipelineModel(stages=[medians, TreesModel.of(fitted[0])])
+
+
+def fit_with_gaps(train: DataFrame, stages: list[Transformer], inputs: list[str], preset: Preset, label: str) -> PipelineModel:
+    """Fit boosted trees on ``inputs`` with their gaps left in; ``stages`` add inputs that the rows don't have yet."""
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
+    prepared = PipelineModel(stages=[*stages, assembler])
+    fitted = boost([(_to_fit(prepared.transform(train), label, F.lit(False)), preset.growth())])
+    return PipelineModel(stages=[*prepared.stages, TreesModel.of(fitted[0])])
 
 
 def positive_probability(model: Transformer, df: DataFrame, out: str = "probability_1") -> DataFrame:
@@ -104,6 +103,12 @@ def assembler_of(model: PipelineModel) -> MedianAssemblerModel:
     raise ValueError("the pipeline has no median-assembly stage")
 
 
+def round_losses(prepared: list[DataFrame], preset: Preset, label: str, patience: int | None) -> list[list[tuple[float, float]]]:
+    """Per fold the mean log-loss of its fitted and held-out rows after every round; ``prepared`` is from ``prepare_folds``."""
+    folds = [(_to_fit(rows, label, F.col("fold") == fold), preset.growth()) for fold, rows in enumerate(prepared)]
+    return [f.losses for f in boost(folds, patience)]
+
+
 def training_partitions(rows: int, rows_per_partition: int = 20_000) -> int:
     """Partitions for a training frame, by its rows alone, so that any cluster samples alike."""
     return max(1, math.ceil(rows / rows_per_partition))
@@ -143,9 +148,7 @@ def prepare_folds(
         return list(pool.map(inheritable_thread_target(data.sparkSession)(run), range(k)))
 
 
-def cross_validate(
-    prepared: list[DataFrame], preset: Preset, label: str, key: str, parallelism: int = 3
-) -> CrossValidation:
+def cross_validate(prepared: list[DataFrame], preset: Preset, label: str, key: str) -> CrossValidation:
     """Fit on all folds but one, score the one held out, exact AUC per fold; ``prepared`` is from ``prepare_folds``."""
     k = len(prepared)
     sizes = {
@@ -156,15 +159,11 @@ def cross_validate(
     }
     total = sum(n for n, _ in sizes.values())
 
-    def run(fold: int) -> DataFrame:
-        model = preset.classifier(label).fit(prepared[fold].where(F.col("fold") != fold))
-        held = prepared[fold].where(F.col("fold") == fold)
-        return positive_probability(model, held).select(
-            F.lit(fold).alias("fold"), key, label, "probability_1"
-        )
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        scored = list(pool.map(inheritable_thread_target(prepared[0].sparkSession)(run), range(k)))
+    fitted = boost([(_to_fit(rows, label, F.col("fold") == fold), preset.growth()) for fold, rows in enumerate(prepared)])
+    scored = [
+        positive_probability(TreesModel.of(trees), rows.where(F.col("fold") == fold)).select(F.lit(fold).alias("fold"), key, label, "probability_1")
+        for fold, (trees, rows) in enumerate(zip(fitted, prepared))
+    ]
     union = scored[0]
     for s in scored[1:]:
         union = union.unionByName(s)

@@ -112,7 +112,7 @@ def train_baseline_run(
     with ThreadPoolExecutor(max_workers=1) as pool:
         final = pool.submit(inheritable_thread_target(spark)(L.fit_model), train, numeric, preset, LABEL)
         prepared = L.prepare_folds(cv_data, numeric, LABEL, KEY, folds, parallelism)
-        cv = L.cross_validate(prepared, preset, LABEL, KEY, parallelism)
+        cv = L.cross_validate(prepared, preset, LABEL, KEY)
         model = final.result()
     results = cv.folds
     cv.predictions.write.parquet(f"{run}/heldout")
@@ -151,6 +151,25 @@ def cross_validate_folds(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spark.read.schema(FOLDS_SCHEMA).parquet(f"{run}/folds")
 
 
+def tune_boosting_rounds(spark: SparkSession, raw_dir: str, patience: int | None = 10, preset: L.Preset = L.BASELINE) -> DataFrame:
+    """Losses per fold and boosting round, to see how many rounds the baseline needs.
+
+    Takes the rows, folds and settings of the baseline's cross-validation, but
+    a fold stops after ``patience`` rounds without a new lowest held-out loss.
+    """
+    run = train_baseline_run(spark, raw_dir)
+    inputs = input_columns(load_model(spark, f"{run}/model"))
+    rows = spark.read.parquet(f"{run}/cv_rows")
+    prepared = L.prepare_folds(rows, inputs, LABEL, KEY, rows.agg(F.max("fold")).first()[0] + 1)
+    table = []
+    for fold, losses in enumerate(L.round_losses(prepared, preset, LABEL, patience)):
+        best = min(range(len(losses)), key=lambda k: losses[k][1])
+        table += [(fold, k + 1, fit, held, k == best) for k, (fit, held) in enumerate(losses)]
+    for cached in prepared:
+        cached.unpersist()
+    return spark.createDataFrame(table, "fold int, round int, fit_log_loss double, heldout_log_loss double, is_best boolean")
+
+
 def baseline_model_path(spark: SparkSession, raw_dir: str, train_if_missing: bool = True) -> str:
     base = dataset_dir(spark, raw_dir)
     run = store.latest_run(spark, base, BASELINE_RUNS, last_part="metrics")
@@ -224,7 +243,7 @@ def compare_models_run(
 
     def evaluate(preset: L.Preset) -> list:
         try:
-            cv = L.cross_validate(prepared, preset, LABEL, KEY, parallelism)
+            cv = L.cross_validate(prepared, preset, LABEL, KEY)
             cv.predictions.unpersist()
             scores = [r.auc for r in cv.folds]
             mean, std = L.mean_std(scores)

@@ -141,6 +141,34 @@ def test_attributions_are_additive(spark, sf01, monkeypatch):
     assert report.mean_expected_value == pytest.approx(rows[0].base_value)
 
 
+def test_leaf_wise_trees_as_a_table(spark, sf01, monkeypatch):
+    monkeypatch.setitem(L.EXPLAINERS, "gbt_subsampled", L.EXPLAINERS["gbt_subsampled"].with_rounds(5))
+    run = explain.fit_explainer_run(spark, sf01, "gbt_subsampled", force_rebuild=True, rows=600, explained=40)
+    nodes = {(r.tree, r.node): r for r in explain.gap_aware_trees(spark, sf01).collect()}
+    flat = training.training_feature_table(spark, sf01)
+    features = set(flat.columns) - {"SK_ID_CURR", "TARGET"}
+    for (tree, _), r in nodes.items():
+        if r.feature is None:
+            assert r.leaf_value is not None and r.left is None
+        else:
+            assert r.feature in features and r.rows == nodes[tree, r.left].rows + nodes[tree, r.right].rows
+    assert {t for t, _ in nodes} == set(range(1, 6)) and all(nodes[t, 1].rows == 600 for t in range(1, 6))
+    assert sum(r.feature is None for (t, _), r in nodes.items() if t == 1) <= 31
+    for r in explain.stored_attributions(spark, run).collect():
+        assert r.base_value + sum(r.contributions) == pytest.approx(r.log_odds, rel=1e-6, abs=1e-9)
+
+
+def test_rounds_stop_when_the_heldout_loss_no_longer_falls(spark, sf01, trained):
+    folds = {}
+    for r in training.tune_boosting_rounds(spark, sf01, patience=2).collect():
+        folds.setdefault(r.fold, []).append(r)
+    assert len(folds) == 3
+    for rounds in folds.values():
+        best = [r.round for r in rounds if r.is_best]
+        assert [r.round for r in rounds] == list(range(1, len(rounds) + 1))
+        assert best == [min(rounds, key=lambda r: (r.heldout_log_loss, r.round)).round] and len(rounds) == min(150, best[0] + 2)
+
+
 def test_calibration_deciles_cover_heldout_rows(spark, sf01, trained):
     table = training.calibration_by_decile(spark, sf01).collect()
     heldout = training.heldout_predictions(spark, sf01).count()
