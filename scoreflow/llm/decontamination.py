@@ -24,7 +24,7 @@ _NORMAL = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256)
 )
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-_FOUND = "id bigint, n_words bigint, runs array<struct<first:int,last:int>>, item_ids array<string>"
+_FOUND = "id string, n_words bigint, runs array<struct<first:int,last:int>>, item_ids array<string>"
 
 
 def normal_words(text: str | None) -> list[bytes]:
@@ -110,7 +110,7 @@ def find_test_passages(
     ``item_ids`` are the items with an occurring window, sorted as text. An
     item of fewer words than ``window`` is one window; an item without words
     never occurs; an item without an id marks words but is not listed. Null
-    texts have no words. Test items are sent to the tasks in blocks of about
+    texts have no words; a repeated row is judged each time. Test items are sent to the tasks in blocks of about
     ``block_bytes``, one automaton each, and every block reads all documents.
     """
     spark = docs.sparkSession
@@ -118,7 +118,7 @@ def find_test_passages(
     size = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / block_bytes))
     rows = docs.select(
-        F.col(id_col).cast("bigint").alias("id"),
+        F.col(id_col).cast("bigint").cast("string").alias("id"),  # as text, a null doesn't turn its batch into floats
         F.col(text_col).alias("text"),
         F.expr("CAST(array() AS array<struct<first:int,last:int>>)").alias("runs"),
         F.expr("CAST(array() AS array<string>)").alias("item_ids"),
@@ -129,7 +129,7 @@ def find_test_passages(
         schema = _FOUND.replace("last:int>", "last:int,start:int,end:int>") if last else f"{_FOUND}, text string"
         block = spark.sparkContext.broadcast([(r["item"], r["text"]) for r in part])
         rows = rows.mapInPandas(_scanner(block, window, last), schema)
-    return rows
+    return rows.withColumn("id", F.col("id").cast("bigint"))
 
 
 def contamination(found: DataFrame) -> DataFrame:

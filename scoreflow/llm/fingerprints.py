@@ -54,7 +54,8 @@ def followed(docs: DataFrame, id_col: str, text_col: str, buckets: int) -> DataF
     bucket comes the very first row. Ids may repeat; rows without an id come first.
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    bounds = sorted(set(rows.approxQuantile("id", [i / buckets for i in range(1, buckets)], 0.2 / buckets)))
+    shares = [i / buckets for i in range(1, buckets)]
+    bounds = sorted(set(rows.approxQuantile("id", shares, 0.2 / buckets))) if shares else []
     bucket = F.size(F.filter(F.array(*[F.lit(int(b)) for b in bounds]).cast("array<bigint>"), lambda x: x < F.col("id")))
     bucket = F.greatest(bucket, F.lit(0)) if bounds else F.lit(0)
     key = F.coalesce("id", F.lit(-(1 << 63)))
@@ -68,7 +69,7 @@ def followed(docs: DataFrame, id_col: str, text_col: str, buckets: int) -> DataF
     return spread.repartition(buckets, "bucket").sortWithinPartitions("bucket", "guest", "id", "text")
 
 
-_EDITED = "doc_id bigint, n_chars bigint, edited_sha256 string, fp bigint, edited_fp bigint, near_edited double, near_next double"
+_EDITED = "doc_id string, n_chars bigint, edited_sha256 string, fp bigint, edited_fp bigint, near_edited double, near_next double"
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -101,7 +102,9 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     itself; an empty table gives an empty result; other columns are ignored.
     """
     buckets = buckets or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return followed(docs, id_col, text_col, buckets).mapInPandas(_compare, _EDITED)
+    # Once in order, ids travel as text: pandas would turn a batch of numbers with a null into floats.
+    rows = followed(docs, id_col, text_col, buckets).withColumn("id", F.col("id").cast("string"))
+    return rows.mapInPandas(_compare, _EDITED).withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 
 def within_radius(fps: DataFrame, queries: DataFrame, radius: int = 3, blocks: int = 6) -> DataFrame:

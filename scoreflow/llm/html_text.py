@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 import xxhash
@@ -32,22 +34,41 @@ _CLASSES = set(
     "nav navbar navigation menu breadcrumb breadcrumbs sidebar footer ad ads advert advertisement adverts sponsored banner cookie cookies "
     "consent notice popup modal newsletter subscribe share social comment comments respond related promo widget".split()
 )
+# Words that may stand beside those in a class name, as in site-footer; others, as in with-sidebar, make it another name.
+_BESIDE = set("site page main top bottom left right primary secondary list box bar block section area buttons links".split())
 _COMMENTS = {"comment", "comments"}
 _MAIN = ("article", "main")
+_PRIME, _BASE = (1 << 61) - 1, 1_000_003
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Elements that end an open element of the same kind, as their end tags may be left out.
 _ALIKE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
-def _is_dropped(tag: str, attributes: str, in_main: bool) -> bool:
-    names = {"class": set(), "id": set(), "role": set()}
+def _named(value: str) -> set[str]:
+    """The telling words of a class or id attribute."""
+    found = set()
+    for name in value.lower().split():
+        parts = set(re.split(r"[_-]+", name))
+        if parts <= _CLASSES | _BESIDE | {"header"}:
+            found |= parts
+    return found
+
+
+def _dropped(tag: str, attributes: str, in_main: bool) -> int:
+    """2 for an element that never belongs to the content, 1 if only its name says so, else 0."""
+    hints, roles = set(), set()
     for kind, *value in _NAMES.findall(attributes) if attributes else ():
-        names[kind.lower()] |= set(re.split(r"[\s_-]+", "".join(value).lower()))
-    hints = names["class"] | names["id"]
+        if kind.lower() == "role":
+            roles |= set("".join(value).lower().split())
+        else:
+            hints |= _named("".join(value))
+    if hints & _COMMENTS:
+        return 2
     if tag in ("article", "main", "body", "html"):
-        return bool(hints & _COMMENTS)
-    header = not in_main and (tag == "header" or "header" in hints)
-    return tag in _DROPPED or header or bool(hints & _CLASSES) or bool(names["role"] & _ROLES)
+        return 0
+    if tag in _DROPPED or roles & _ROLES or tag == "header" and not in_main:
+        return 2
+    return int(bool(hints & _CLASSES) or "header" in hints and not in_main)
 
 
 class Page:
@@ -56,14 +77,31 @@ class Page:
     def __init__(self, source: str) -> None:
         self.blocks: list[tuple[str, int]] = []  # text; 2 in an article, 1 in a main element, else 0
         self.subtrees: list[tuple[str, int, int]] = []  # tag, first block, block behind the last
-        self._open: list[tuple[str, int, bool, int]] = []  # tag, first block, dropped, content rank
+        self._doubted: list[tuple[int, int]] = []  # blocks of elements that their names alone would drop
+        self._open: list[tuple[str, int, int, int]] = []  # tag, first block, dropped, content rank
+        self._count: Counter[str] = Counter()  # open elements by tag
         self._text: list[str] = []
         self._read(source)
-        best = max((rank for _, rank in self.blocks), default=0)
-        self.kept = [rank == best for _, rank in self.blocks]
-
-    def _state(self) -> tuple[bool, int]:
-        return self._open[-1][2:] if self._open else (False, 0)
+        self.kept = self._content()
+
+    def _content(self) -> list[bool]:
+        """Which blocks belong to the articles, else the main element, else the page.
+
+        An element that holds most of a page's text is its content, whatever
+        its name; articles that hold less than half of the main element's
+        text are teasers within it.
+        """
+        behind = [0, *accumulate(len(t) for t, _ in self.blocks)]
+        named = [True] * len(self.blocks)
+        for first, end in self._doubted:
+            if 2 * (behind[end] - behind[first]) <= behind[-1]:
+                named[first:end] = [False] * (end - first)
+        sizes = [sum(len(t) for (t, rank), n in zip(self.blocks, named) if n and rank >= least) for least in range(3)]
+        least = 2 if sizes[2] and 2 * sizes[2] >= sizes[1] else 1 if sizes[1] else 0
+        return [n and rank >= least for (_, rank), n in zip(self.blocks, named)]
+
+    def _state(self) -> tuple[int, int]:
+        return self._open[-1][2:] if self._open else (0, 0)
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
@@ -76,32 +114,38 @@ class Page:
         while len(self._open) > at:
             self._end_block()
             tag, first, dropped, _ = self._open.pop()
-            if not dropped and first < len(self.blocks) and tag not in ("article", "main", "body", "html"):
+            self._count[tag] -= 1
+            if dropped == 1 and first < len(self.blocks) and self._state()[0] == 0:
+                self._doubted.append((first, len(self.blocks)))
+            if dropped < 2 and first < len(self.blocks) and tag not in ("article", "main", "body", "html"):
                 self.subtrees.append((tag, first, len(self.blocks)))
 
+    def _last(self, tag: str) -> int:
+        return next(k for k in range(len(self._open) - 1, -1, -1) if self._open[k][0] == tag)
+
     def _start(self, tag: str, attributes: str) -> None:
-        dropped, rank = self._state()
-        tags = [x[0] for x in self._open]
         if tag not in _INLINE:
             self._end_block()
-            if "p" in tags:
-                self._close(tags.index("p"))
-            elif tag in _ALIKE and tags and tags[-1] in _ALIKE[tag]:
-                self._close(len(tags) - 1)
-            dropped, rank = self._state()
-        now = dropped or _is_dropped(tag, attributes, rank > 0)
+            if self._count["p"]:
+                self._close(self._last("p"))
+            elif self._open and self._open[-1][0] in _ALIKE.get(tag, ()):
+                self._close(len(self._open) - 1)
+        dropped, rank = self._state()
+        found = _dropped(tag, attributes, rank > 0)
+        now = max(dropped, 2 if found and tag in _INLINE else found)
         if tag in _VOID or tag in _INLINE and now == dropped:
             return
         if tag in _MAIN:
             rank = max(rank, 2 - _MAIN.index(tag))
         self._open.append((tag, len(self.blocks), now, rank))
+        self._count[tag] += 1
 
     def _read(self, source: str) -> None:
         at = 0
         while at < len(source):
             m = _TOKEN.search(source, at)
             text = source[at : m.start() if m else len(source)]
-            if text and not self._state()[0]:
+            if text and self._state()[0] < 2:
                 self._text.append(html.unescape(text))
             if not m:
                 break
@@ -112,9 +156,8 @@ class Page:
                 end = _RAW[tag].search(source, at)
                 at = end.end() if end else len(source)
             elif tag and m[1]:
-                opened = next((k for k in range(len(self._open) - 1, -1, -1) if self._open[k][0] == tag), None)
-                if opened is not None:
-                    self._close(opened)
+                if self._count[tag]:
+                    self._close(self._last(tag))
                 elif tag not in _INLINE:
                     self._end_block()
             elif tag and tag != "br":
@@ -124,11 +167,16 @@ class Page:
 
     def hashes(self) -> list[tuple[int, int, int]]:
         """(hash, first block, block behind the last) of every subtree of the main content."""
+        # Hashes of all beginnings of the page give that of any stretch, however deep elements are nested.
+        begun, power = [0], [1]
+        for text, _ in self.blocks:
+            begun.append((begun[-1] * _BASE + xxhash.xxh64_intdigest(text)) % _PRIME)
+            power.append(power[-1] * _BASE % _PRIME)
         out = []
         for tag, first, end in self.subtrees:
             if self.kept[first]:
-                inside = "\n".join(t for t, _ in self.blocks[first:end])
-                out.append((xxhash.xxh64_intdigest(f"{tag}\n{inside}") - (1 << 63), first, end))
+                inside = (begun[end] - begun[first] * power[end - first]) % _PRIME
+                out.append((xxhash.xxh64_intdigest(f"{tag} {end - first} {inside}") - (1 << 63), first, end))
         return out
 
     def text(self, templates: set[int] = frozenset()) -> str:
@@ -140,7 +188,7 @@ class Page:
 
 
 def site_templates(pages: DataFrame, least_pages: int, least_share: float) -> DataFrame:
-    """(id, templates): per page, the hashes of its subtrees that recur on its host's pages.
+    """(row, templates): per page, the hashes of its subtrees that recur on its host's pages.
 
     Pages of equal main text count once, so an article that is stored many
     times isn't taken for a template.
@@ -149,18 +197,18 @@ def site_templates(pages: DataFrame, least_pages: int, least_share: float) -> Da
     def subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             out = []
-            for id_, host, source in zip(b["id"], b["host"], b["html"]):
+            for id_, host, source in zip(b["row"], b["host"], b["html"]):
                 page = Page(source)
                 whole = xxhash.xxh64_intdigest(page.text()) - (1 << 63)
                 out += [(id_, host, whole, h) for h in {h for h, _, _ in page.hashes()}]
-            yield pd.DataFrame(out, columns=["id", "host", "page", "subtree"])
+            yield pd.DataFrame(out, columns=["row", "host", "page", "subtree"])
 
-    seen = stored(pages.mapInPandas(subtrees, "id bigint, host string, page bigint, subtree bigint"), "subtrees")
+    seen = stored(pages.mapInPandas(subtrees, "row bigint, host string, page bigint, subtree bigint"), "subtrees")
     different = seen.select("host", "page", "subtree").distinct()
     total = different.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
     found = different.groupBy("host", "subtree").agg(F.count("*").alias("on")).where(F.col("on") >= least_pages)
     found = found.join(total, "host").where(F.col("on") >= least_share * F.col("pages")).select("host", "subtree")
-    return seen.join(found, ["host", "subtree"]).groupBy("id").agg(F.collect_set("subtree").alias("templates"))
+    return seen.join(found, ["host", "subtree"]).groupBy("row").agg(F.collect_set("subtree").alias("templates"))
 
 
 def main_text(
@@ -176,15 +224,15 @@ def main_text(
     The text is that of the page's articles, else of its main element, else of
     its body. Blocks stand in page order on lines of their own. A subtree is a
     site template from ``least_pages`` different pages and ``least_share`` of
-    its host's pages on. Null html is empty, pages without text give an empty
+    its host's pages on. A repeated row gives its text again. Null html is empty, pages without text give an empty
     text, html that is cut off is read as far as it goes.
     """
     rows = pages.select(
-        F.col(id_col).cast("bigint").alias("id"),
+        F.col(id_col).cast("bigint").cast("string").alias("id"),  # as text, a null doesn't turn its batch into floats
         F.col(url_col).alias("url"),
         host_of(F.col(url_col)).alias("host"),
         F.coalesce(F.col(html_col), F.lit("")).alias("html"),
-    )
+    ).withColumn("row", F.xxhash64("id", "url", "html"))
     templates = stored(site_templates(rows, least_pages, least_share), "templates")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -193,9 +241,10 @@ def main_text(
             yield pd.DataFrame({"page_id": b["id"], "url": b["url"], "text": text})
 
     # The stored table tells its size, so Spark sends it to all tasks only while it is small.
-    return rows.join(templates, "id", "left").select("id", "url", "html", "templates").mapInPandas(
-        extract, "page_id bigint, url string, text string"
+    found = rows.join(templates, "row", "left").select("id", "url", "html", "templates").mapInPandas(
+        extract, "page_id string, url string, text string"
     )
+    return found.withColumn("page_id", F.col("page_id").cast("bigint"))
 
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:

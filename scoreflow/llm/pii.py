@@ -48,6 +48,7 @@ class Kind:
 THRESHOLD = 0.7
 _NEAR = 40
 _NEARBY = 0.3
+_GROUP = 256
 _BYTE = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # A run that failed at its first character fails at every later one, so the
 # look-behinds skip those starts; \G lets a match begin where the last ended.
@@ -103,9 +104,18 @@ def _spans(kind: Kind, order: int) -> Column:
         )
         return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
 
-    turns = F.when(F.size(found) > 0, F.sequence(F.lit(0), F.size(found) - 1)).otherwise(F.array().cast("array<int>"))
-    all_spans = F.aggregate(turns, F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans")), step)["spans"]
-    return F.filter(all_spans, lambda s: s["score"] >= (0.0 if kind.base else THRESHOLD))
+    # An array is copied whenever it grows, so matches are gathered in groups and only the groups in one long list.
+    count, none = F.size(found), F.array().cast(_SPANS)
+    groups = F.when(count > 0, F.sequence(F.lit(0), count - 1, F.lit(_GROUP))).otherwise(F.array().cast("array<int>"))
+
+    def group(state: Column, first: Column) -> Column:
+        turns = F.sequence(first, F.least(first + _GROUP, count) - 1)
+        inner = F.aggregate(turns, F.struct(state["at"].alias("at"), none.alias("spans")), step)
+        kept = F.filter(inner["spans"], lambda s: s["score"] >= (0.0 if kind.base else THRESHOLD))
+        return F.struct(inner["at"].alias("at"), F.array_append(state["groups"], kept).alias("groups"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("groups"))
+    return F.flatten(F.aggregate(groups, start, group)["groups"])
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -62,8 +62,9 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
             fp = [fingerprint(shingle_hashes(t, shingle_words)) for t in b["text"]]
             yield pd.DataFrame({"id": b["id"], "fp": np.array(fp, dtype=np.uint64).view(np.int64)})
 
-    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return rows.mapInPandas(of, "id bigint, fp bigint")
+    # Ids as text: pandas would turn a batch of numbers with a null into floats.
+    rows = docs.select(F.col(id_col).cast("bigint").cast("string").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    return rows.mapInPandas(of, "id string, fp bigint").withColumn("id", F.col("id").cast("bigint"))
 
 
 def posting_masks(max_bits: int) -> list[int]:

@@ -163,7 +163,7 @@ def fit_classifier(
 
     # Many rows have none of the features or the same ones: they come as one row with its count.
     coded = rows.mapInPandas(encode, "y int, plus array<int>, minus array<int>").groupBy("y", "plus", "minus").count()
-    coded = coded.orderBy("y", F.col("count").desc(), "plus", "minus").limit(2 * max_rows).collect()
+    coded = coded.orderBy("y", "plus", "minus").collect()
     matrix = np.zeros((len(coded), len(names)), dtype=np.float32)
     for k, r in enumerate(coded):
         matrix[k, r["plus"]] += 1

@@ -65,8 +65,9 @@ def write_archives(
     """Write one record per row below ``folder``; returns the files (path, length).
 
     Of equal payloads of at least ``least_revisit_bytes``, the row with the
-    largest id is stored as a response and the others as revisits of it; rows
-    that repeat that id are responses too. Null texts are empty payloads, a
+    largest id is stored as a response and the others, those without an id
+    included, as revisits of it; rows that repeat that id are responses too,
+    and so are all rows of a payload that no row with an id has. Null texts are empty payloads, a
     null url leaves the record without one, no rows give no files. A task
     that runs twice writes two files; only the one listed counts.
     """
@@ -76,10 +77,10 @@ def write_archives(
         F.encode(F.coalesce(F.col(text_col), F.lit("")), "UTF-8").alias("payload"),
     ).withColumn("digest", F.sha1("payload"))
     kept = rows.groupBy("digest").agg(F.max("id").alias("kept")).select(F.struct("digest").alias("key"), "kept")
-    repeats = (F.col("kept") != F.col("id")) & (F.octet_length("payload") >= least_revisit_bytes)
+    repeats = ~F.col("kept").eqNullSafe(F.col("id")) & (F.octet_length("payload") >= least_revisit_bytes)
     planned = rows.withColumn("key", F.struct("digest")).join(kept, "key").select(
-        "id", "url", "payload", F.when(repeats, F.col("kept")).alias("refers_to")
-    )
+        F.col("id").cast("string"), "url", "payload", F.when(repeats, F.col("kept")).cast("string").alias("refers_to")
+    )  # ids as text: pandas would turn a batch of numbers with a null into floats
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, root = fs.FileSystem.from_uri(folder)
@@ -88,9 +89,9 @@ def write_archives(
         name = f"part-{task.partitionId():05d}-{task.taskAttemptId()}.warc.gz"
         out, length = None, 0
         for b in batches:
-            for id_, url, payload, refers_to in zip(b["id"], b["url"], b["payload"], b["refers_to"].astype("Int64")):
+            for id_, url, payload, refers_to in zip(b["id"], b["url"], b["payload"], b["refers_to"]):
                 out = out or files.open_output_stream(f"{root}/{name}", compression=None)
-                member = record(id_, url, bytes(payload), None if pd.isna(refers_to) else int(refers_to), date)
+                member = record(id_, url, bytes(payload), refers_to, date)
                 out.write(member)
                 length += len(member)
         if out:
@@ -203,7 +204,7 @@ def read_archives(files: DataFrame, payloads: bool = True, range_bytes: int = 8
 
 
 def _frame(found: list[dict], columns: list[str]) -> pd.DataFrame:
-    return pd.DataFrame(found, columns=columns).astype({"id": "Int64", "refers_to": "Int64", "payload_bytes": "Int64"})
+    return pd.DataFrame(found, columns=columns, dtype=object).astype({"id": "Int64", "refers_to": "Int64", "payload_bytes": "Int64"})
 
 
 def page_archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
