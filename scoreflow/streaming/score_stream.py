@@ -13,6 +13,7 @@ the checkpoint, so a restart resumes where the last committed batch ended.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.ml import PipelineModel
@@ -116,8 +117,9 @@ def score_request_stream(spark: SparkSession, raw_dir: str, model_path: str | No
     """
     base = dataset_dir(spark, raw_dir)
     model_path = model_path or baseline_model_path(spark, raw_dir)
-    # Results belong to one model run: a retrained model starts its own stream.
-    run = f"{base}/streams/scored_requests/{model_path.split('/')[-2]}"
+    # Results belong to one fitted model: another path or a retrained model starts its own stream.
+    fitted = f"{model_path.rstrip('/')} {load_model(spark, model_path).uid}"
+    run = f"{base}/streams/scored_requests/{hashlib.sha256(fitted.encode()).hexdigest()[:20]}"
     sink, checkpoint = f"{run}/results", f"{run}/checkpoint"
     run_scoring_stream(
         spark,
