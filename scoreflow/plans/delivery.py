@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,28 @@ from pyspark.sql import types as T
 from scoreflow.operators.profiling import dtype_name
 from scoreflow.session import dataset_dir
 from scoreflow.sources import store
-from scoreflow.sources.csv_source import read_csv_table
+from scoreflow.sources.csv_source import read_csv_table, read_csv_text
+from scoreflow.sources.csv_types import infer_types, with_types
 from scoreflow.sources.listing import list_source_files
 from scoreflow.sources.tables import SCHEMAS, table_path
 
 DELIVERIES = "deliveries"
+UNDECLARED = "undeclared_deliveries"
+INFERRED = "file_name string, column_name string, position int, dtype string, non_missing bigint, non_numeric bigint"
+
+
+def delivered_tables(spark: SparkSession, folder: str) -> tuple[dict[str, list[str]], DataFrame]:
+    """The paths of each table's CSV files, and the file list.
+
+    A table comes as one file (``bureau.csv``) or as several with a number
+    each (``bureau-0001.csv``). A folder without CSV files is an error.
+    """
+    files = list_source_files(spark, folder, "*.csv")
+    tables: dict[str, list[str]] = {}
+    for r in files.collect():
+        table = re.sub(r"(-[0-9]+)?[.]csv$", "", r.file_name)
+        tables.setdefault(table, []).append(f"{folder.rstrip('/')}/{r.file_name}")
+    return tables, files
 
 
 def store_delivery(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
@@ -25,18 +43,34 @@ def store_delivery(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
     their place. A folder without CSV files, or with a file named after no
     known table, is an error. Bytes that are no UTF-8 are replaced.
     """
-    files = list_source_files(spark, folder, "*.csv")
-    names = [r.file_name.removesuffix(".csv") for r in files.collect()]  # one row per table
-    unknown = sorted(set(names) - set(SCHEMAS))
+    tables, files = delivered_tables(spark, folder)
+    unknown = sorted(set(tables) - set(SCHEMAS))
     if unknown:
         raise ValueError(f"no raw table is named {unknown}")
     run = store.new_run_path(dataset_dir(spark, folder), DELIVERIES)
-    for name in names:
-        read_csv_table(spark, f"{folder.rstrip('/')}/{name}.csv", SCHEMAS[name]).write.parquet(table_path(run, name))
+    for name, paths in tables.items():
+        read_csv_table(spark, paths, SCHEMAS[name]).write.parquet(table_path(run, name))
     spark.range(1).write.parquet(f"{run}/complete")
     return run, files
 
 
+def store_undeclared(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
+    """Store the CSV files of ``folder`` with inferred types; the folder of stored tables and their columns.
+
+    Any table name and any columns will do. Per file and column: its place,
+    type, fields that are not missing, and those that are no number.
+    """
+    tables, _ = delivered_tables(spark, folder)
+    run, columns = store.new_run_path(dataset_dir(spark, folder), UNDECLARED), []
+    for name, paths in tables.items():
+        text = read_csv_text(spark, paths)
+        found = infer_types(text)
+        with_types(text, {c: dtype for c, dtype, _, _ in found}).write.parquet(table_path(run, name))
+        columns += [(f"{name}.csv", c, i, *rest) for i, (c, *rest) in enumerate(found, 1)]
+    spark.range(1).write.parquet(f"{run}/complete")
+    return run, spark.createDataFrame(columns, INFERRED)
+
+
 def profile_columns(name: str, df: DataFrame) -> DataFrame:
     """Per column of ``df``: type, rows, missing cells, and range and mean or number of categories."""
     fields = df.schema.fields
@@ -74,11 +108,12 @@ def profile_columns(name: str, df: DataFrame) -> DataFrame:
 
 def import_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """Store the delivery in ``folder`` as typed tables and profile every column of every file."""
-    run, files = store_delivery(spark, folder)
-    return reduce(
-        DataFrame.unionByName,
-        [
-            profile_columns(r.file_name, spark.read.parquet(table_path(run, r.file_name.removesuffix(".csv"))))
-            for r in files.collect()
-        ],
-    )
+    run, _ = store_delivery(spark, folder)
+    tables, _ = delivered_tables(spark, folder)
+    profiles = [profile_columns(f"{name}.csv", spark.read.parquet(table_path(run, name))) for name in tables]
+    return reduce(DataFrame.unionByName, profiles)
+
+
+def infer_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a delivery whose types nobody declared, and return the types found per file and column."""
+    return store_undeclared(spark, folder)[1]

@@ -75,3 +75,45 @@ def test_whole_numbers_with_a_fraction_of_zero_and_nan_before_the_cast(spark, tm
     assert [tuple(r) for r in rows] == [(7, 0.5), (8, None), (None, 1.0)]
     wrong = spark.createDataFrame([(float("nan"), 0.5), (3.0, 0.5)], "SK_ID_CURR double, TARGET double")
     assert [r.SK_ID_CURR for r in tables.conform(wrong, schema).collect()] == [None, 3]
+
+
+@pytest.fixture
+def small_ranges(spark):
+    """Files are cut into ranges of 100 bytes."""
+    names = ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"]
+    for name in names:
+        spark.conf.set(name, "100")
+    yield
+    for name in names:
+        spark.conf.unset(name)
+
+
+@pytest.mark.parametrize("ends", ["\n", "\r\n"])
+def test_several_tasks_read_a_file_with_line_breaks_in_quotes(spark, tmp_path, small_ranges, ends):
+    import csv
+    import random
+
+    from scoreflow.sources.csv_records import _lines, _steady_session
+
+    draw = random.Random(3)
+    pieces = ["a", "é", '"', "\n", "\n\n", ",", " ", "x" * 40, "\r\n", "line\n" * 60]
+    rows = [[str(i), "".join(draw.choices(pieces, [9, 3, 2, 3, 1, 2, 3, 1, 1, 0.1], k=draw.randint(0, 9))), "end"] for i in range(400)]
+    for name, part in (("a", rows[:300]), ("b", rows[300:])):
+        with open(tmp_path / f"{name}.csv", "w", newline="", encoding="utf-8") as f:
+            csv.writer(f, lineterminator=ends).writerows([["ID", "a text\n, quoted", "Z"], *part])
+    paths = [str(tmp_path / f"{n}.csv") for n in "ab"]
+    assert _lines(_steady_session(spark), paths, "UTF-8").select("file", "start").distinct().count() > 50
+    found = read_csv_text(spark, paths)
+    assert found.columns == ["ID", "a text\n, quoted", "Z"]
+    assert sorted(map(tuple, found.collect())) == sorted((i, t or None, z) for i, t, z in rows)
+
+
+def test_files_of_one_table_share_a_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("A,B\n1,2\n\n3\n")
+    (tmp_path / "b.csv").write_text("B,A\n1,2\n")
+    (tmp_path / "c.csv").write_text("A,B\n")
+    paths = [str(tmp_path / n) for n in ("a.csv", "b.csv", "c.csv")]
+    assert sorted(map(tuple, read_csv_text(spark, [paths[0], paths[2]]).collect())) == [("1", "2"), ("3", None)]
+    assert read_csv_text(spark, paths[2]).isEmpty()
+    with pytest.raises(ValueError, match="b.csv"):
+        read_csv_text(spark, paths)
