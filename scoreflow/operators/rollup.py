@@ -205,11 +205,11 @@ def block_of(name: str, blocks: tuple[BlockSpec, ...] = BLOCKS) -> str | None:
     return None
 
 
-def measure_rows(history: DataFrame, spec: BlockSpec) -> DataFrame:
-    """Key plus every measure of ``spec`` as double, one row per history row."""
+def measure_rows(history: DataFrame, spec: BlockSpec, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Key plus every measure of ``spec`` as double, one row per history row; columns in ``keep`` follow."""
     derived = [expr().alias(name) for name, expr in spec.derived]
     casts = [F.expr(f"CAST(`{m}` AS DOUBLE) AS `{m}`") for m in spec.measures]
-    return history.where(F.col(spec.key).isNotNull()).select(F.col(spec.key), *casts, *derived)
+    return history.where(F.col(spec.key).isNotNull()).select(F.col(spec.key), *casts, *derived, *keep)
 
 
 def rollup(history: DataFrame, spec: BlockSpec) -> DataFrame:
@@ -225,6 +225,44 @@ def rollup(history: DataFrame, spec: BlockSpec) -> DataFrame:
     return rows.groupBy(spec.key).agg(*aggs)
 
 
+def partial_rollup(history: DataFrame, spec: BlockSpec, weight: Column | None = None) -> DataFrame:
+    """What ``rollup`` needs of some history rows, in a form that adds up with that of others.
+
+    Key, row count, and per measure the sum, the number of values, and the
+    extremes. A row counts ``weight`` times.
+    """
+    times = F.lit(1) if weight is None else weight
+    rows = measure_rows(history.withColumn("_times", times), spec, keep=("_times",))
+    aggs = [F.sum("_times").alias(spec.count_name)]
+    for m in spec.measure_names:
+        aggs += [
+            F.sum(F.col(m) * F.col("_times")).alias(f"{m}__sum"),
+            F.sum(F.when(F.col(m).isNotNull(), F.col("_times"))).alias(f"{m}__values"),
+            F.max(m).alias(f"{m}__max"),
+            F.min(m).alias(f"{m}__min"),
+        ]
+    return rows.groupBy(spec.key).agg(*aggs)
+
+
+def add_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key from stacked partial results; columns ending in max and min keep the extremes, others add up."""
+    merge = {"max": F.max, "min": F.min}
+    values = [c for c in partials.columns if c not in keys]
+    return partials.groupBy(*keys).agg(*[merge.get(c.rsplit("_", 1)[-1], F.sum)(c).alias(c) for c in values])
+
+
+def finished_rollup(partials: DataFrame, spec: BlockSpec) -> DataFrame:
+    """The flat block that ``rollup`` gives for all rows behind the partial results."""
+    stats = []
+    for m in spec.measure_names:
+        stats += [
+            F.try_divide(f"{m}__sum", f"{m}__values").alias(spec.stat_name(m, "mean")),
+            F.col(f"{m}__max").alias(spec.stat_name(m, "max")),
+            F.col(f"{m}__min").alias(spec.stat_name(m, "min")),
+        ]
+    return partials.select(spec.key, spec.count_name, *stats)
+
+
 def nest_stats(flat: DataFrame, spec: BlockSpec) -> DataFrame:
     """Struct layout: one ``<prefix>_<measure>`` struct of mean, max, min per measure."""
     exprs = [f"`{spec.key}`", f"`{spec.count_name}`"]
