@@ -13,6 +13,7 @@ the checkpoint, so a restart resumes where the last committed batch ended.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.ml import PipelineModel
@@ -109,6 +110,12 @@ def run_scoring_stream(
     return writer.start()
 
 
+def results_folder(spark: SparkSession, base: str, model_path: str) -> str:
+    """Where the results of one fitted model go; another path or a retrained model has a folder of its own."""
+    fitted = f"{model_path.rstrip('/')} {load_model(spark, model_path).uid}"
+    return f"{base}/streams/scored_requests/{hashlib.sha256(fitted.encode()).hexdigest()[:20]}"
+
+
 def score_request_stream(spark: SparkSession, raw_dir: str, model_path: str | None = None) -> DataFrame:
     """Score the scoring-request table as a stream and return the keyed results.
 
@@ -116,8 +123,7 @@ def score_request_stream(spark: SparkSession, raw_dir: str, model_path: str | No
     """
     base = dataset_dir(spark, raw_dir)
     model_path = model_path or baseline_model_path(spark, raw_dir)
-    # Results belong to one model run: a retrained model starts its own stream.
-    run = f"{base}/streams/scored_requests/{model_path.split('/')[-2]}"
+    run = results_folder(spark, base, model_path)
     sink, checkpoint = f"{run}/results", f"{run}/checkpoint"
     run_scoring_stream(
         spark,

@@ -107,6 +107,19 @@ def test_batch_responses_and_stream(spark, sf01, trained):
     assert first == {(r.request_id, r.record_no): (r.valid, r.probability, r.error) for r in rows}
 
 
+def test_stream_results_belong_to_one_fitted_model(spark, sf01, trained, tmp_path):
+    model = training.load_model(spark, training.baseline_model_path(spark, sf01))
+    paths = [str(tmp_path / name / "v1" / "model") for name in "ab"]
+    for path in paths:
+        model.save(path)
+    folders = [score_stream.results_folder(spark, "/base", p) for p in (*paths, paths[0] + "/")]
+    assert folders[0] == folders[2] != folders[1]
+    retrained = model.copy()
+    retrained._resetUid("PipelineModel_retrained")
+    retrained.write().overwrite().save(paths[0])
+    assert score_stream.results_folder(spark, "/base", paths[0]) != folders[0]
+
+
 def test_comparison_ranks_presets(spark, sf01):
     presets = tuple(p.with_rounds(4) for p in L.COMPARED)
     run = training.compare_models_run(spark, sf01, force_rebuild=True, presets=presets, rows=600)
