@@ -176,7 +176,7 @@ def mixed_blocks(
         keyed.select("row", "id", "text")
         .join(placed, "row")
         .select("row", "id", "place", "size", "source_size", "target", F.inline(F.arrays_zip("pieces", texts)).alias("piece", "text"))
-        .select("*", F.explode_outer("piece.slots").alias("slot"))
+        .select("*", F.explode_outer(F.when(F.col("size") > 0, F.col("piece.slots"))).alias("slot"))
         .select(
             F.floor(F.col("slot") / shard_blocks).alias("shard"), "slot", "place", "piece.block", "piece.at", "id", "piece.first_word",
             "piece.words", F.coalesce("text", F.lit("")).alias("text"), "size", "source_size", "target", "row",
