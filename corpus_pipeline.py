@@ -35,10 +35,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which test items fill a twentieth or more."""
-    found = decontamination.find_test_passages(docs, read(spark, sf_dir, "benchmark"))
-    dropped = stored(decontamination.contamination(found).where("contaminated").select("doc_id"), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents of which test items fill a twentieth or more.
+
+    The text alone decides, so its hash is the key: ids may be missing or repeat.
+    """
+    keyed = docs.withColumn("_text", F.xxhash64("text"))
+    found = decontamination.find_test_passages(keyed, read(spark, sf_dir, "benchmark"), id_col="_text")
+    contaminated = decontamination.contamination(found).where("contaminated")
+    dropped = stored(contaminated.select(F.col("doc_id").alias("_text")).distinct(), "dropped")
+    return keyed.join(dropped, "_text", "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
