@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from scoreflow.operators import treeshap
-from scoreflow.operators.histogram_trees import Growth, boost
+from scoreflow.operators.histogram_trees import Growth, _answers, _blocks, _Grower, bin_limits, boost
 from scoreflow.operators.tree_model import TreesModel, log_odds, node_table
 
 
@@ -80,6 +83,24 @@ def test_fits_of_one_and_of_many_blocks_agree(rows):
         assert [t[0].tolist() for t in one.trees] == [t[0].tolist() for t in many.trees]
 
 
+def test_steps_bring_splits_to_the_driver_and_no_histograms(spark):
+    x = F.array(*[(F.xxhash64("id", F.lit(j)) % 100).cast("double") for j in range(60)])
+    rows = spark.range(0, 600, 1, 3).select(x.alias("x"), (F.col("id") % 2).alias("y"), F.lit(False).alias("held"))
+    limits = bin_limits(rows, 60, 64)
+    grower = _Grower(0, Growth(rounds=1, depth=2), limits)
+    answers = _answers(_blocks(rows, limits, 0, 0.0), {0: grower.ask(0)})
+    histogram = 60 * grower.width * 3 * 4
+    assert len(pickle.dumps(answers)) < histogram / 4
+    grower.answer(list(zip(*[parts for parts, _ in answers[0]])), answers[0][0][1], None)
+    assert len(grower.tree.feature) == 3
+
+
+def test_a_lone_fit_of_many_blocks_agrees(rows):
+    growth = Growth(rounds=4, depth=3)
+    (one,), (many,) = boost([(rows, growth)]), boost([(rows, growth)], block_rows=300)
+    assert np.array(one.losses) == pytest.approx(np.array(many.losses))
+
+
 def test_patience_stops_early_and_changes_no_earlier_round(rows):
     growth = Growth(rounds=60, depth=4, rate=0.5)
     (full,), (short,) = boost([(rows, growth)]), boost([(rows, growth)], patience=5)
