@@ -95,9 +95,10 @@ def test_steps_bring_splits_to_the_driver_and_no_histograms(spark):
     assert len(grower.tree.feature) == 3
 
 
-def test_a_lone_fit_of_many_blocks_agrees(rows):
+@pytest.mark.parametrize("spread", [False, True])
+def test_a_lone_fit_of_many_blocks_agrees(rows, spread):
     growth = Growth(rounds=4, depth=3)
-    (one,), (many,) = boost([(rows, growth)]), boost([(rows, growth)], block_rows=300)
+    (one,), (many,) = boost([(rows, growth)]), boost([(rows, growth)], block_rows=300, spread=spread)
     assert np.array(one.losses) == pytest.approx(np.array(many.losses))
 
 
