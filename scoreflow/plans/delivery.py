@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.util import inheritable_thread_target
 
 from scoreflow.operators.profiling import dtype_name
 from scoreflow.session import dataset_dir
@@ -19,6 +21,8 @@ from scoreflow.sources.tables import SCHEMAS, table_path
 
 DELIVERIES = "deliveries"
 UNDECLARED = "undeclared_deliveries"
+# Tables taken in side by side, so that the last tasks of one don't leave the cluster idle.
+TABLES_AT_ONCE = 4
 INFERRED = "file_name string, column_name string, position int, dtype string, non_missing bigint, non_numeric bigint"
 
 
@@ -48,8 +52,12 @@ def store_delivery(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
     if unknown:
         raise ValueError(f"no raw table is named {unknown}")
     run = store.new_run_path(dataset_dir(spark, folder), DELIVERIES)
-    for name, paths in tables.items():
-        read_csv_table(spark, paths, SCHEMAS[name]).write.parquet(table_path(run, name))
+
+    def take_in(name: str) -> None:
+        read_csv_table(spark, tables[name], SCHEMAS[name]).write.parquet(table_path(run, name))
+
+    with ThreadPoolExecutor(max_workers=TABLES_AT_ONCE) as pool:
+        list(pool.map(inheritable_thread_target(spark)(take_in), tables))
     spark.range(1).write.parquet(f"{run}/complete")
     return run, files
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from threading import Barrier
 
 import pytest
 
@@ -53,3 +54,20 @@ def test_a_table_may_come_in_several_files(spark, tmp_path):
     (tmp_path / "unheard_of.csv").write_text("A\n1\n")
     with pytest.raises(ValueError, match="unheard_of"):
         D.store_delivery(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("take_in, reader", [(D.store_delivery, "read_csv_table")])
+def test_tables_are_taken_in_side_by_side(spark, tmp_path, monkeypatch, take_in, reader):
+    for name in ("application_test", "application_train"):
+        (tmp_path / f"{name}.csv").write_text("a\n1\n")
+    both, rows = Barrier(2), spark.range(3).select("id")
+
+    def wait_for_the_other(*_):
+        both.wait(timeout=60)
+        return rows
+
+    monkeypatch.setattr(D, reader, wait_for_the_other)
+    monkeypatch.setattr(D, "infer_types", lambda text: [("id", "bigint", 3, 0)])
+    monkeypatch.setattr(D, "with_types", lambda text, types: text)
+    run, _ = take_in(spark, str(tmp_path))
+    assert [spark.read.parquet(D.table_path(run, f"application_{name}")).count() for name in ("test", "train")] == [3, 3]
