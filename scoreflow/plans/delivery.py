@@ -69,12 +69,16 @@ def store_undeclared(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
     type, fields that are not missing, and those that are no number.
     """
     tables, _ = delivered_tables(spark, folder)
-    run, columns = store.new_run_path(dataset_dir(spark, folder), UNDECLARED), []
-    for name, paths in tables.items():
-        text = read_csv_text(spark, paths)
+    run = store.new_run_path(dataset_dir(spark, folder), UNDECLARED)
+
+    def take_in(name: str) -> list[tuple]:
+        text = read_csv_text(spark, tables[name])
         found = infer_types(text)
         with_types(text, {c: dtype for c, dtype, _, _ in found}).write.parquet(table_path(run, name))
-        columns += [(f"{name}.csv", c, i, *rest) for i, (c, *rest) in enumerate(found, 1)]
+        return [(f"{name}.csv", c, i, *rest) for i, (c, *rest) in enumerate(found, 1)]
+
+    with ThreadPoolExecutor(max_workers=TABLES_AT_ONCE) as pool:
+        columns = [c for found in pool.map(inheritable_thread_target(spark)(take_in), tables) for c in found]
     spark.range(1).write.parquet(f"{run}/complete")
     return run, spark.createDataFrame(columns, INFERRED)
 

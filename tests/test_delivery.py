@@ -56,7 +56,7 @@ def test_a_table_may_come_in_several_files(spark, tmp_path):
         D.store_delivery(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("take_in, reader", [(D.store_delivery, "read_csv_table")])
+@pytest.mark.parametrize("take_in, reader", [(D.store_delivery, "read_csv_table"), (D.store_undeclared, "read_csv_text")])
 def test_tables_are_taken_in_side_by_side(spark, tmp_path, monkeypatch, take_in, reader):
     for name in ("application_test", "application_train"):
         (tmp_path / f"{name}.csv").write_text("a\n1\n")
