@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import pickle
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scoreflow.operators import treeshap
+from scoreflow.operators import histogram_trees, learners, treeshap
 from scoreflow.operators.histogram_trees import Growth, _answers, _blocks, _Grower, bin_limits, boost
 from scoreflow.operators.tree_model import TreesModel, log_odds, node_table
 
@@ -102,6 +103,18 @@ def test_a_lone_fit_of_many_blocks_agrees(rows, spread):
     assert np.array(one.losses) == pytest.approx(np.array(many.losses))
 
 
+def test_fits_with_gaps_keep_their_histograms_off_the_driver(spark, monkeypatch):
+    def settled(*_):
+        raise AssertionError("histograms reached the driver")
+
+    monkeypatch.setattr(histogram_trees, "_settled", settled)
+    monkeypatch.setattr(learners, "boost", partial(boost, block_rows=300))
+    inputs = [f"c{j}" for j in range(3)]
+    rows = spark.range(0, 900, 1, 3).select((F.col("id") % 2).alias("y"), *[(F.xxhash64("id", F.lit(j)) % 100).alias(c) for j, c in enumerate(inputs)])
+    model = learners.fit_with_gaps(rows, [], inputs, learners.Preset("short", max_iter=2, max_depth=2), "y")
+    assert model.transform(rows).where("probability IS NOT NULL").count() == 900
+
+
 def test_patience_stops_early_and_changes_no_earlier_round(rows):
     growth = Growth(rounds=60, depth=4, rate=0.5)
     (full,), (short,) = boost([(rows, growth)]), boost([(rows, growth)], patience=5)
