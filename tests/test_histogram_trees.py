@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pickle
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -96,6 +97,27 @@ def test_steps_bring_splits_to_the_driver_and_no_histograms(spark):
     assert len(grower.tree.feature) == 3
 
 
+def test_fits_dealt_by_columns_need_no_shuffled_histograms_and_agree(rows, monkeypatch):
+    shared = rows.select("x", "y", F.expr("held OR isnan(x[0])").alias("held"))  # gaps that no fitted row has
+    fits = [(shared, Growth(rounds=5, leaves=6)), (rows, Growth(rounds=3, depth=3)), (shared, Growth(rounds=4, depth=4))]
+    by_rows = boost(fits, block_rows=300, column_rows=0)
+
+    def answers(*_):
+        raise AssertionError("histograms were shuffled")
+
+    monkeypatch.setattr(histogram_trees, "_answers", answers)
+    for one, other in zip(by_rows, boost(fits, block_rows=300)):
+        assert np.array(one.losses) == pytest.approx(np.array(other.losses))
+        assert [t[0].tolist() for t in one.trees] == [t[0].tolist() for t in other.trees]
+        assert [r.tolist() for r in one.rows] == [r.tolist() for r in other.rows]
+
+
+def test_fits_of_the_same_part_draw_alike(rows):
+    growth = Growth(rounds=3, depth=3, row_share=0.5, feature_share=0.5, part=1)
+    one, same, other = boost([(rows, growth), (rows, growth), (rows, replace(growth, part=2))], block_rows=300)
+    assert one.losses == same.losses != other.losses
+
+
 @pytest.mark.parametrize("spread", [False, True])
 def test_a_lone_fit_of_many_blocks_agrees(rows, spread):
     growth = Growth(rounds=4, depth=3)
