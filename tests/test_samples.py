@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from scoreflow.operators import medians as M
 from scoreflow.operators import sampling as S
@@ -59,6 +61,18 @@ def test_exact_median_interpolates_and_skips_empty(spark):
     assert M.exact_medians(df, ["a"], accuracy=100) == {"a": 2.5}
 
 
+def test_few_values_are_ranked_for_an_exact_median(spark):
+    draw = F.xxhash64("id")
+    gaps = F.when(draw % 3 == 0, float("nan")).when(draw % 100 == 1, draw % 1000)
+    df = spark.range(0, 60_000, 1, 6).select((draw / 1e9).alias("spread"), (draw % 7).alias("few"), F.col("id").alias("rising"), gaps.alias("gaps"))
+    cols = df.columns
+    table = df.toPandas().astype(float)
+    assert M.counted_medians(df, cols) == {c: (table[c].count(), np.nanmedian(table[c])) for c in cols}
+    counts, bounds = M._brackets(df, cols, M.DEFAULT_ACCURACY)
+    assert counts == dict(table.count())
+    assert M._inside(df, cols, bounds).count() < 0.03 * sum(counts.values())
+
+
 def test_median_stage_fills_and_drops_empty_columns(spark):
     df = spark.createDataFrame(
         [(1.0, None, 1), (2.0, None, 0), (3.0, None, 1), (10.0, None, 0), (None, None, 1)],
