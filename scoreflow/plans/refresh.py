@@ -98,16 +98,17 @@ def take_in(spark: SparkSession, base: str, delivery: str, tables: dict[str, Dat
     if before is None and set(partials) != set(names):
         raise ValueError(f"the first delivery lacks history tables: {sorted(set(names) - set(partials))}")
     run = store.new_run_path(base, UPDATES)
+    fresh = f"{run}/new" if before else run  # the first delivery's sums are all there is
 
     def write(name: str) -> None:
-        old = [spark.read.parquet(f"{before}/{name}")] if before else []
         if name in partials:
             new, keys = partials[name]
-            new.write.parquet(f"{run}/new/{name}")
-            stacked = reduce(DataFrame.unionByName, old, spark.read.parquet(f"{run}/new/{name}"))
-            (R.add_partials(stacked, keys) if old else stacked).write.parquet(f"{run}/{name}")
-        else:
-            old[0].write.parquet(f"{run}/{name}")
+            new.write.parquet(f"{fresh}/{name}")
+        if before:
+            stacked = spark.read.parquet(f"{before}/{name}")
+            if name in partials:
+                stacked = R.add_partials(stacked.unionByName(spark.read.parquet(f"{fresh}/{name}")), keys)
+            stacked.write.parquet(f"{run}/{name}")
 
     with ThreadPoolExecutor(max_workers=4) as pool:  # independent jobs
         list(pool.map(inheritable_thread_target(spark)(write), names))
@@ -117,9 +118,9 @@ def take_in(spark: SparkSession, base: str, delivery: str, tables: dict[str, Dat
     blocks[R.BUREAU_BALANCE.prefix] = _loan_block(stored[LINKS], stored[LOANS])
     R.merge_blocks(blocks).write.parquet(f"{run}/features")
 
-    named = [spark.read.parquet(f"{run}/new/{s.prefix}").select(R.KEY) for s in NAMING if s.prefix in partials]
+    named = [spark.read.parquet(f"{fresh}/{s.prefix}").select(R.KEY) for s in NAMING if s.prefix in partials]
     if LOANS in partials:
-        named.append(stored[LINKS].join(spark.read.parquet(f"{run}/new/{LOANS}"), R.LOAN_KEY, "left_semi").select(R.KEY))
+        named.append(stored[LINKS].join(spark.read.parquet(f"{fresh}/{LOANS}"), R.LOAN_KEY, "left_semi").select(R.KEY))
     touched = reduce(DataFrame.unionByName, named).distinct() if named else spark.createDataFrame([], f"{R.KEY} bigint")
     if before:
         known = spark.read.parquet(f"{before}/features").select(R.KEY, F.lit(False).alias("is_new"))

@@ -37,6 +37,7 @@ def test_updates_equal_a_full_build(spark, odd, tmp_path):
         U.take_in(spark, base, "a", {t: df for t, df in first.items() if t != "bureau_balance"})
 
     run = U.take_in(spark, base, "a", first)
+    assert not store.path_exists(spark, f"{run}/new")  # all rows are new, so their sums are stored once
     known = values(U.stored_features(spark, base))
     assert_equal(known, values(R.merge_blocks(R.block_frames(first))))
     assert set(known) == {r[0] for r in U.updated_applicants(spark, run).collect()}
